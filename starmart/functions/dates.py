@@ -109,3 +109,23 @@ def in_day(c: Column | str, day: dt.date) -> Column:
     end = ts_literal(dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
     col = _col(c)
     return (col >= start) & (col < end)
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def ntz_to_instant(c: Column | str) -> Column:
+    """Read a zone-less wall-clock time as the same clock reading in UTC (``TIMESTAMP``).
+
+    Streaming watermarks and windows need ``TIMESTAMP``; going through epoch
+    microseconds keeps hour and day boundaries where the wall clock has them,
+    whatever the session time zone.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), _col(c))
+    return F.timestamp_micros(micros)
+
+
+def instant_to_ntz(c: Column | str) -> Column:
+    """Inverse of :func:`ntz_to_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)),
+                           F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))

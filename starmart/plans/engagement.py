@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.casts import safe_ratio
@@ -21,8 +21,13 @@ from starmart.operators.windows import top_n_per_group
 from starmart.plans.common import Tables, read_tables
 from starmart.schemas import CONTENT_TABLES
 
-LIKE = F.col("action") == "like"
-VIEW = F.col("action") == "view"
+
+def is_like() -> Column:
+    return F.col("action") == "like"
+
+
+def is_view() -> Column:
+    return F.col("action") == "view"
 
 
 def reactions_once(reactions: DataFrame, *cols: str) -> DataFrame:
@@ -52,7 +57,7 @@ def build_engagement_daily_series(t: Tables) -> DataFrame:
     r = reactions_once(t["reactions"], "content_type", "content_id", "action", "updated_at")
     r = r.where(F.col("content_id").isNotNull() & F.col("updated_at").isNotNull())
     return (r.groupBy("content_type", "content_id", to_day("updated_at").alias("day"))
-            .agg(F.count_if(LIKE).alias("likes"), F.count_if(VIEW).alias("views")))
+            .agg(F.count_if(is_like()).alias("likes"), F.count_if(is_view()).alias("views")))
 
 
 def engagement_daily_series(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,7 +81,7 @@ def build_doctor_content_engagement_daily(t: Tables) -> DataFrame:
     r = r.where(F.col("updated_at").isNotNull() & F.col("content_id").isNotNull()
                 & F.col("content_type").isin(list(owned)))
     per_item = (r.groupBy("content_type", "content_id", to_day("updated_at").alias("day"))
-                .agg(F.count_if(LIKE).alias("likes"), F.count_if(VIEW).alias("views")))
+                .agg(F.count_if(is_like()).alias("likes"), F.count_if(is_view()).alias("views")))
     items = content_items(t, owned, extra=("doctor_id",)).where(F.col("doctor_id").isNotNull())
     joined = per_item.join(items, ["content_type", "content_id"], "inner")
     measures = []
@@ -123,7 +128,7 @@ TOP_N = 10
 def build_top_content_daily(t: Tables, n: int = TOP_N) -> DataFrame:
     """For each day and content type, the ``n`` most viewed existing items."""
     r = reactions_once(t["reactions"], "content_type", "content_id", "action", "updated_at")
-    r = r.where(VIEW & F.col("updated_at").isNotNull() & F.col("content_id").isNotNull())
+    r = r.where(is_view() & F.col("updated_at").isNotNull() & F.col("content_id").isNotNull())
     views = (r.groupBy(to_day("updated_at").alias("day"), "content_type", "content_id")
              .agg(F.count(F.lit(1)).alias("views")))
     items = content_items(t).distinct()
@@ -189,7 +194,7 @@ SELECT * FROM items i WHERE NOT EXISTS (
 def build_soft_deleted_likes_daily(t: Tables) -> DataFrame:
     """Per content type and day, likes and how many were later withdrawn."""
     r = reactions_once(t["reactions"], "content_type", "action", "updated_at", "deleted_at")
-    r = r.where(LIKE & F.col("updated_at").isNotNull())
+    r = r.where(is_like() & F.col("updated_at").isNotNull())
     out = (r.groupBy("content_type", to_day("updated_at").alias("day"))
            .agg(F.count(F.lit(1)).alias("likes"),
                 F.count(F.col("deleted_at")).alias("withdrawn")))
@@ -215,7 +220,7 @@ def build_user_engagement_summary(t: Tables) -> DataFrame:
                        "updated_at")
     r = r.where(F.col("user_id").isNotNull())
     return r.groupBy("user_id").agg(
-        F.count_if(LIKE).alias("likes"), F.count_if(VIEW).alias("views"),
+        F.count_if(is_like()).alias("likes"), F.count_if(is_view()).alias("views"),
         F.count_distinct("content_type", "content_id").alias("items"),
         F.min("updated_at").alias("first_at"), F.max("updated_at").alias("last_at"))
 
@@ -239,7 +244,7 @@ def build_engagement_weekly_rollup(t: Tables) -> DataFrame:
     r = reactions_once(t["reactions"], "content_type", "content_id", "action", "updated_at")
     r = r.where(F.col("updated_at").isNotNull() & F.col("content_id").isNotNull())
     return (r.groupBy("content_type", week_start("updated_at").alias("week_start"))
-            .agg(F.count_if(LIKE).alias("likes"), F.count_if(VIEW).alias("views"),
+            .agg(F.count_if(is_like()).alias("likes"), F.count_if(is_view()).alias("views"),
                  F.count_distinct("content_id").alias("engaged_items")))
 
 
@@ -290,7 +295,7 @@ def build_content_conversion(t: Tables) -> DataFrame:
     r = reactions_once(t["reactions"], "content_type", "content_id", "action")
     r = r.where(F.col("content_type").isin(list(types)) & F.col("content_id").isNotNull())
     counts = (r.groupBy("content_type", "content_id")
-              .agg(F.count_if(VIEW).alias("views"), F.count_if(LIKE).alias("likes")))
+              .agg(F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes")))
     items = content_items(t, types).distinct()
     out = items.join(counts, ["content_type", "content_id"], "left")
     out = out.withColumns({"views": F.coalesce("views", F.lit(0)),
@@ -373,7 +378,7 @@ def build_forum_activity_daily(t: Tables) -> DataFrame:
                  .groupBy("forum_id", to_day("created_at").alias("day"))
                  .agg(F.count(F.lit(1)).alias("new_posts")))
     r = reactions_once(t["reactions"], "content_type", "content_id", "action", "updated_at")
-    r = r.where((F.col("content_type") == "post") & LIKE & F.col("updated_at").isNotNull()
+    r = r.where((F.col("content_type") == "post") & is_like() & F.col("updated_at").isNotNull()
                 & F.col("content_id").isNotNull())
     per_post = (r.groupBy(F.col("content_id").alias("post_id"),
                           to_day("updated_at").alias("day"))

@@ -200,32 +200,36 @@ def fact_rating_fix(spark: SparkSession, source_dir: str, run_ts=DEFAULT_RUN_TS)
 # Reference SQL (DuckDB) of the facts for the default run: run date R and
 # business day D, over views named as the sources.
 _RD = run_dates(DEFAULT_RUN_TS)
-_R, _D, _D1 = _RD.run_date, _RD.business_day, _RD.business_day + dt.timedelta(days=1)
+_D, _D1 = _RD.business_day, _RD.business_day + dt.timedelta(days=1)
 _TS = _RD.run_ts.isoformat(sep=" ")
 
 
-def _engagement_sql(table: str, ctype: str, key: str, views: bool) -> str:
+def engagement_fact_sql(table: str, ctype: str, key: str, views: bool,
+                        run_ts=DEFAULT_RUN_TS) -> str:
+    """Reference SQL of a dense engagement fact for the run at ``run_ts``."""
+    rd = run_dates(run_ts)
+    d, d1, r = rd.business_day, rd.business_day + dt.timedelta(days=1), rd.run_date
     view_cols = ", COALESCE(c.view_count, 0) AS view_count" if views else ""
     view_agg = ", count(*) FILTER (WHERE action = 'view') AS view_count" if views else ""
     return f"""
 WITH r AS (
   SELECT DISTINCT id, content_id, action FROM reactions
   WHERE content_type = '{ctype}' AND content_id IS NOT NULL
-    AND updated_at >= TIMESTAMP '{_D} 00:00:00' AND updated_at < TIMESTAMP '{_D1} 00:00:00'
+    AND updated_at >= TIMESTAMP '{d} 00:00:00' AND updated_at < TIMESTAMP '{d1} 00:00:00'
 ), c AS (
   SELECT content_id, count(*) FILTER (WHERE action = 'like') AS total_like{view_agg}
   FROM r GROUP BY content_id
 ), s AS (SELECT DISTINCT id FROM {table})
 SELECT s.id AS {key}, COALESCE(c.total_like, 0) AS total_like{view_cols},
-       '{_R}' AS upload_at, '{_D}' AS updated_at
+       '{r}' AS upload_at, '{d}' AS updated_at
 FROM s LEFT JOIN c ON s.id = c.content_id
 """
 
 
-FACT_ARTICLE_FIX_SQL = _engagement_sql("articles", "article", "article_id", True)
-FACT_MUSIC_FIX_SQL = _engagement_sql("musics", "music", "music_id", True)
-FACT_STORY_FIX_SQL = _engagement_sql("stories", "story", "story_id", True)
-FACT_POST_FIX_SQL = _engagement_sql("posts", "post", "post_id", False)
+FACT_ARTICLE_FIX_SQL = engagement_fact_sql("articles", "article", "article_id", True)
+FACT_MUSIC_FIX_SQL = engagement_fact_sql("musics", "music", "music_id", True)
+FACT_STORY_FIX_SQL = engagement_fact_sql("stories", "story", "story_id", True)
+FACT_POST_FIX_SQL = engagement_fact_sql("posts", "post", "post_id", False)
 
 
 def _consultation_sql(key: str) -> str:

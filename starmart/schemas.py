@@ -8,7 +8,54 @@ another type, fails the load before anything is written.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
+
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_SIMPLE_TYPES: dict[str, DataType] = {
+    "BIGINT": LongType(),
+    "INT": IntegerType(),
+    "STRING": StringType(),
+    "BOOLEAN": BooleanType(),
+    "DOUBLE": DoubleType(),
+    "DATE": DateType(),
+    "TIMESTAMP_NTZ": TimestampNTZType(),
+}
+_COLUMN = re.compile(r"\s*(\w+)\s+([A-Za-z_]+)(?:\((\d+)\s*,\s*(\d+)\))?\s*(?:,|$)")
+
+
+def schema_of(columns: str) -> StructType:
+    """A nullable ``StructType`` from a ``"name TYPE, ..."`` column list.
+
+    Works without a running session, so schemas can be module constants.
+    Types: BIGINT, INT, STRING, BOOLEAN, DOUBLE, DATE, TIMESTAMP_NTZ and
+    DECIMAL(p,s).
+    """
+    fields = []
+    pos = 0
+    text = columns.strip()
+    while pos < len(text):
+        m = _COLUMN.match(text, pos)
+        if m is None:
+            raise ValueError(f"bad column list near: {text[pos:pos + 30]!r}")
+        name, tname, p, sc = m.groups()
+        tname = tname.upper()
+        dtype = DecimalType(int(p), int(sc)) if tname == "DECIMAL" else _SIMPLE_TYPES[tname]
+        fields.append(StructField(name, dtype, True))
+        pos = m.end()
+    return StructType(fields)
 
 # Source table name -> Spark DDL of its declared columns, in source order.
 SOURCE_DDL: dict[str, str] = {
@@ -93,7 +140,7 @@ CONTENT_TABLES: dict[str, str] = {
 def source_schema(name: str) -> StructType:
     """The declared ``StructType`` of one source table."""
     ddl = SOURCE_DDL.get(name) or OPTIONAL_SOURCE_DDL[name]
-    return StructType.fromDDL(ddl)
+    return schema_of(ddl)
 
 
 def declared(name: str) -> bool:

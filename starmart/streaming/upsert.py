@@ -1,0 +1,70 @@
+"""Idempotent upserts of micro-batch results into partitioned Parquet tables.
+
+Streaming aggregations in update mode emit, per micro-batch, the groups whose
+values changed, each with its complete new value. Merging those rows into a
+table keyed by the group is idempotent: replaying a micro-batch after a
+failure writes the same values again. Only the partitions (days or key
+buckets) that a micro-batch touches are rewritten.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+PART_COL = "part"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(conf).exists(p))
+
+
+def with_part(schema: StructType) -> StructType:
+    return StructType(list(schema.fields) + [StructField(PART_COL, StringType(), True)])
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read an upserted table (without its partition column); empty if not yet written."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(with_part(schema)).parquet(path).drop(PART_COL)
+
+
+def merge_into_partitions(spark: SparkSession, updates: DataFrame, path: str,
+                          part: Column, staging: str,
+                          remove: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+                          keys: Sequence[str] = ()) -> None:
+    """Merge ``updates`` into the table at ``path``, partitioned by ``part``.
+
+    Existing rows of the touched partitions are kept unless ``remove`` (or,
+    by default, a key match on ``keys``) drops them; the updates are added;
+    the touched partitions are rewritten from a staged copy, because a job
+    cannot overwrite the files it is reading.
+    """
+    upd = updates.withColumn(PART_COL, part.cast("string")).persist()
+    try:
+        parts = [r[0] for r in upd.select(PART_COL).distinct().collect()]
+        if not parts:
+            return
+        merged = upd
+        if path_exists(spark, path):
+            existing = (spark.read.schema(upd.schema).parquet(path)
+                        .where(F.col(PART_COL).isin(parts)))
+            if remove is not None:
+                kept = remove(existing, upd)
+            else:
+                kept = existing.join(upd.select(*keys), list(keys), "left_anti")
+            merged = kept.unionByName(upd)
+        stage = f"{staging}/{uuid.uuid4().hex}"
+        merged.write.mode("errorifexists").parquet(stage)
+        (spark.read.schema(upd.schema).parquet(stage).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(PART_COL).parquet(path))
+    finally:
+        upd.unpersist()
