@@ -62,11 +62,15 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def once_per_id(df: DataFrame, key: str = "id") -> DataFrame:
     """Collapse re-delivered copies: rows with the same id are identical, keep one.
 
-    The shuffle is on the event id, which spreads evenly however skewed the
-    content keys are. Apply filters first so that only the rows a job needs
-    are shuffled.
+    Because copies are identical, a ``distinct`` over the selected columns
+    keeps exactly one row per ``key``; it plans as a hash aggregate (no sort)
+    and its shuffle hashes the event id with the other columns, which spreads
+    evenly however skewed the content keys are. Select only the columns a
+    job needs and filter first, so only those rows and columns are shuffled.
     """
-    return df.dropDuplicates([key])
+    if key not in df.columns:
+        raise ValueError(f"once_per_id needs the {key} column")
+    return df.distinct()
 
 
 def latest_order(ts: str, tiebreak: str, null_wins: bool) -> Column:

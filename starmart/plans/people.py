@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_start, to_day
 from starmart.functions.text import normalise_email
 from starmart.operators.aggregates import latest_row
+from starmart.operators.asof import asof_latest
 from starmart.operators.joins import join_lookup
 from starmart.plans.common import Tables, read_tables
 
@@ -75,35 +76,23 @@ FROM d WINDOW w AS (PARTITION BY doctor_id ORDER BY day
 def build_rating_after_consultation(t: Tables) -> DataFrame:
     """Each rating with the latest finished consultation of the same pair before it.
 
-    An as-of join: ratings and candidate consultations of a (user, doctor)
-    pair are merged into one time-ordered stream and the last consultation
-    seen is carried forward to each rating. No pairs of rows are formed.
-    At equal times a consultation sorts before the rating (it counts as
-    preceding) and, among consultations, the greater id comes last (it wins).
+    An as-of join on (user, doctor): the candidate is the 'done' consultation
+    with the greatest ``updated_at`` (ties: greatest id) at or before the
+    rating's time. See :func:`starmart.operators.asof.asof_latest` for how a
+    busy pair is kept from landing in one task.
     """
     keys = ["user_id", "doctor_id"]
     ratings = t["ratings"].where(F.col("user_id").isNotNull() & F.col("doctor_id").isNotNull()
                                  & F.col("updated_at").isNotNull())
-    cons = t["consultations"].where(
-        (F.col("status") == "done") & F.col("user_id").isNotNull()
-        & F.col("doctor_id").isNotNull() & F.col("updated_at").isNotNull())
-    r_side = ratings.select(*keys, F.col("updated_at").alias("ts"), F.lit(1).alias("kind"),
-                            F.col("id").alias("rating_id"), "rate",
-                            F.lit(None).cast("bigint").alias("c_id"),
-                            F.lit(None).cast("timestamp_ntz").alias("c_ts"))
-    c_side = cons.select(*keys, F.col("updated_at").alias("ts"), F.lit(0).alias("kind"),
-                         F.lit(None).cast("bigint").alias("rating_id"),
-                         F.lit(None).cast("bigint").alias("rate"),
-                         F.col("id").alias("c_id"), F.col("updated_at").alias("c_ts"))
-    stream = r_side.unionByName(c_side)
-    w = (Window.partitionBy(*keys).orderBy("ts", "kind", "c_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    last = F.last(F.when(F.col("kind") == 0, F.struct("c_id", "c_ts")), ignorenulls=True).over(w)
-    carried = stream.withColumn("__c", last).where(F.col("kind") == 1)
-    gap = F.timestamp_diff("MICROSECOND", F.col("__c.c_ts"), F.col("ts")).cast("double") / 3.6e9
-    return carried.select("rating_id", "user_id", "doctor_id", "rate",
-                          F.col("__c.c_id").alias("consultation_id"),
-                          gap.alias("gap_hours"))
+    cons = t["consultations"].where(F.col("status") == "done").select(
+        *keys, F.col("id").alias("c_id"), F.col("updated_at").alias("c_ts"))
+    left = ratings.select(F.col("id").alias("rating_id"), *keys, "rate",
+                          F.col("updated_at").alias("r_ts"))
+    matched = asof_latest(left, cons, keys, "r_ts", "c_ts", "c_id", ["c_id", "c_ts"])
+    gap = F.timestamp_diff("MICROSECOND", F.col("match.c_ts"), F.col("r_ts")).cast("double")
+    return matched.select("rating_id", "user_id", "doctor_id", "rate",
+                          F.col("match.c_id").alias("consultation_id"),
+                          (gap / 3.6e9).alias("gap_hours"))
 
 
 def rating_after_consultation(spark: SparkSession, source_dir: str) -> DataFrame:
