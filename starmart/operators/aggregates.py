@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import to_day
@@ -111,3 +111,41 @@ def latest_row(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
     row = F.struct(*[F.col(c) for c in cols])
     grouped = _not_null(df, keys).groupBy(*keys).agg(F.max_by(row, order).alias("__row"))
     return grouped.select(*[F.col("__row")[c].alias(c) for c in cols])
+
+
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, bucket_width: float = 1.0,
+                 out: str = "median") -> DataFrame:
+    """Exact median of ``value`` per group (mean of the two middle values for an even count).
+
+    No group's values are gathered in one place: values are counted per
+    (group, bucket of ``bucket_width``) with partial aggregation, a running
+    count over each group's buckets locates the bucket(s) holding the middle
+    rank(s), and only the rows of those buckets are ranked, each bucket in
+    its own window partition. Null values are ignored.
+    """
+    keys = list(keys)
+    rows = _not_null(df, keys).where(F.col(value).isNotNull()).select(
+        *keys, F.col(value).cast("double").alias("__v"))
+    rows = rows.withColumn("__b", F.floor(F.col("__v") / F.lit(bucket_width)))
+    hist = rows.groupBy(*keys, "__b").agg(F.count(F.lit(1)).alias("__c"))
+    wb = Window.partitionBy(*keys).orderBy("__b")
+    hist = hist.withColumns({
+        "__hi": F.sum("__c").over(wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "__n": F.sum("__c").over(Window.partitionBy(*keys)),
+    }).withColumn("__lo", F.col("__hi") - F.col("__c"))
+    # Middle ranks (1-based): k1 = ceil(n / 2), k2 = floor(n / 2) + 1.
+    hist = hist.withColumns({
+        "__k1": F.floor((F.col("__n") + 1) / 2),
+        "__k2": F.floor(F.col("__n") / 2) + 1,
+    })
+    needed = hist.where(
+        ((F.col("__k1") > F.col("__lo")) & (F.col("__k1") <= F.col("__hi")))
+        | ((F.col("__k2") > F.col("__lo")) & (F.col("__k2") <= F.col("__hi"))))
+    picked = rows.join(needed.select(*keys, "__b", "__lo", "__k1", "__k2"), [*keys, "__b"],
+                       "inner")
+    wr = Window.partitionBy(*keys, "__b").orderBy("__v")
+    ranked = picked.withColumn("__r", F.col("__lo") + F.row_number().over(wr))
+    middle = ranked.where((F.col("__r") == F.col("__k1")) | (F.col("__r") == F.col("__k2")))
+    return middle.groupBy(*keys).agg(
+        ((F.max_by("__v", F.col("__r") == F.col("__k1")) +
+          F.max_by("__v", F.col("__r") == F.col("__k2"))) / 2).alias(out))

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from starmart.functions.casts import safe_ratio
 from starmart.functions.dates import month_start, to_day
-from starmart.operators.aggregates import latest_order, latest_row, summarize_with_latest
+from starmart.operators.aggregates import (
+    exact_median,
+    latest_order,
+    latest_row,
+    summarize_with_latest,
+)
 from starmart.operators.filters import SETTLED_PAYMENT_STATUS, valid_consultations
 from starmart.plans.common import Tables, read_tables
 from starmart.plans.facts import settled_pairs
@@ -305,8 +310,9 @@ FROM p GROUP BY doctor_id
 def build_consultation_duration_by_doctor(t: Tables) -> DataFrame:
     """Per doctor: count, mean and exact median minutes of finished consultations.
 
-    The exact median's aggregation buffer holds each distinct duration once
-    with its count, merged across partial aggregates.
+    The median is computed by rank over one-minute buckets
+    (:func:`starmart.operators.aggregates.exact_median`), so a busy doctor's
+    durations are never gathered in one task.
     """
     c = t["consultations"].where(
         (F.col("status") == "done") & F.col("doctor_id").isNotNull()
@@ -314,10 +320,11 @@ def build_consultation_duration_by_doctor(t: Tables) -> DataFrame:
         & (F.col("updated_at") >= F.col("created_at")))
     micros = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("updated_at"))
     c = c.withColumn("minutes", micros.cast("double") / F.lit(60_000_000.0))
-    return c.groupBy("doctor_id").agg(
-        F.count(F.lit(1)).alias("finished"),
-        F.avg("minutes").alias("mean_minutes"),
-        F.median("minutes").cast("double").alias("median_minutes"))
+    stats = c.groupBy("doctor_id").agg(F.count(F.lit(1)).alias("finished"),
+                                       F.avg("minutes").alias("mean_minutes"))
+    median = exact_median(c, ["doctor_id"], "minutes", out="median_minutes")
+    return stats.join(median, "doctor_id", "left").select(
+        "doctor_id", "finished", "mean_minutes", "median_minutes")
 
 
 def consultation_duration_by_doctor(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -75,3 +75,28 @@ def test_asof_matches_brute_force(spark, lefts, rights):
                  if rk is not None and rk == k and rt is not None and lt is not None and rt <= lt]
         want[rid] = max(cands)[1] if cands else None
     assert got == want
+
+
+VALUES = schema_of("g BIGINT, v DOUBLE")
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 3)),
+                          st.one_of(st.none(), st.integers(0, 400).map(lambda x: x / 7))),
+                max_size=40),
+       st.sampled_from([0.5, 1.0, 10.0]))
+def test_exact_median_matches_brute_force(spark, rows, width):
+    import statistics
+
+    from starmart.operators.aggregates import exact_median
+
+    got = {r.g: r.median for r in exact_median(spark.createDataFrame(rows, VALUES), ["g"], "v",
+                                               bucket_width=width).collect()}
+    groups = {}
+    for g, v in rows:
+        if g is not None and v is not None:
+            groups.setdefault(g, []).append(v)
+    want = {g: statistics.median(vs) for g, vs in groups.items()}
+    assert got.keys() == want.keys()
+    for g in want:
+        assert abs(got[g] - want[g]) < 1e-9
