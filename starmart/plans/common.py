@@ -18,7 +18,7 @@ def read_tables(spark: SparkSession, source_dir: str, names: Iterable[str]) -> d
 
 
 def sql_ts(value) -> str:
-    """A timestamp literal for the reference SQL."""
+    """A timestamp literal for the check SQL."""
     return f"TIMESTAMP '{value}'"
 
 

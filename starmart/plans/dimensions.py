@@ -193,7 +193,7 @@ def _re(pattern: str) -> str:
     return pattern.replace("'", "''")
 
 
-# Reference SQL (DuckDB) for each dimension, over views named as the sources.
+# Check SQL (DuckDB) for each dimension, over views named as the sources.
 DIM_USERS_SQL = f"""
 SELECT id AS user_id, username, email,
        regexp_replace(name, '{_re(LETTERS_DROP)}', '', 'g') AS name,

@@ -197,7 +197,7 @@ def fact_rating_fix(spark: SparkSession, source_dir: str, run_ts=DEFAULT_RUN_TS)
     return build_fact_rating_fix(read_tables(spark, source_dir, ["ratings"]), run_ts)
 
 
-# Reference SQL (DuckDB) of the facts for the default run: run date R and
+# Check SQL (DuckDB) of the facts for the default run: run date R and
 # business day D, over views named as the sources.
 _RD = run_dates(DEFAULT_RUN_TS)
 _D, _D1 = _RD.business_day, _RD.business_day + dt.timedelta(days=1)
@@ -206,7 +206,7 @@ _TS = _RD.run_ts.isoformat(sep=" ")
 
 def engagement_fact_sql(table: str, ctype: str, key: str, views: bool,
                         run_ts=DEFAULT_RUN_TS) -> str:
-    """Reference SQL of a dense engagement fact for the run at ``run_ts``."""
+    """Check SQL of a dense engagement fact for the run at ``run_ts``."""
     rd = run_dates(run_ts)
     d, d1, r = rd.business_day, rd.business_day + dt.timedelta(days=1), rd.run_date
     view_cols = ", COALESCE(c.view_count, 0) AS view_count" if views else ""

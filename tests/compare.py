@@ -1,4 +1,4 @@
-"""Helpers comparing a Spark result with a DuckDB reference query."""
+"""Helpers comparing a Spark result with a DuckDB check query."""
 
 from __future__ import annotations
 
