@@ -120,8 +120,10 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, bucket_width: f
     No group's values are gathered in one place: values are counted per
     (group, bucket of ``bucket_width``) with partial aggregation, a running
     count over each group's buckets locates the bucket(s) holding the middle
-    rank(s), and only the rows of those buckets are ranked, each bucket in
-    its own window partition. Null values are ignored.
+    rank(s), and only the distinct values of those buckets, each with its
+    count (again aggregated partially), are ranked, each bucket in its own
+    window partition. A hot group whose values pile up in one bucket thus
+    ships one row per distinct value, not one per row. Null values are ignored.
     """
     keys = list(keys)
     rows = _not_null(df, keys).where(F.col(value).isNotNull()).select(
@@ -141,11 +143,19 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, bucket_width: f
     needed = hist.where(
         ((F.col("__k1") > F.col("__lo")) & (F.col("__k1") <= F.col("__hi")))
         | ((F.col("__k2") > F.col("__lo")) & (F.col("__k2") <= F.col("__hi"))))
-    picked = rows.join(needed.select(*keys, "__b", "__lo", "__k1", "__k2"), [*keys, "__b"],
-                       "inner")
-    wr = Window.partitionBy(*keys, "__b").orderBy("__v")
-    ranked = picked.withColumn("__r", F.col("__lo") + F.row_number().over(wr))
-    middle = ranked.where((F.col("__r") == F.col("__k1")) | (F.col("__r") == F.col("__k2")))
-    return middle.groupBy(*keys).agg(
-        ((F.max_by("__v", F.col("__r") == F.col("__k1")) +
-          F.max_by("__v", F.col("__r") == F.col("__k2"))) / 2).alias(out))
+    picked = (rows.join(needed.select(*keys, "__b", "__lo", "__k1", "__k2"), [*keys, "__b"],
+                        "inner")
+              .groupBy(*keys, "__b", "__lo", "__k1", "__k2", "__v")
+              .agg(F.count(F.lit(1)).alias("__c")))
+    wr = Window.partitionBy(*keys, "__b").orderBy("__v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    # Ranks held by each distinct value: (__vlo, __vhi].
+    ranked = picked.withColumn("__vhi", F.col("__lo") + F.sum("__c").over(wr)).withColumn(
+        "__vlo", F.col("__vhi") - F.col("__c"))
+
+    def holds(k: str) -> Column:
+        return (F.col(k) > F.col("__vlo")) & (F.col(k) <= F.col("__vhi"))
+
+    return ranked.groupBy(*keys).agg(
+        ((F.max(F.when(holds("__k1"), F.col("__v")))
+          + F.max(F.when(holds("__k2"), F.col("__v")))) / 2).alias(out))

@@ -3,16 +3,17 @@
 Left and right rows of the same key are merged into one time-ordered stream
 and the latest right row seen is carried forward; no pairs of rows are
 formed. To keep a busy key from landing whole in one task, time is cut into
-day buckets:
+clock buckets (hours by default):
 
-1. the latest right row of each (key, day) is found by a partial aggregate;
-2. for each (key, day) holding left rows, the latest right row of the
-   *earlier* days is carried forward over a window of day rows, whose size is
-   bounded by the calendar, not by the row count;
-3. within each (key, day), left rows and that day's right rows are merged,
-   seeded with step 2's row, and the latest right row is carried forward.
+1. the latest right row of each (key, bucket) is found by a partial aggregate;
+2. for each (key, bucket) holding left rows, the latest right row of the
+   *earlier* buckets is carried forward over a window of bucket rows, whose
+   size is bounded by the calendar, not by the row count;
+3. within each (key, bucket), left rows and that bucket's right rows are
+   merged, seeded with step 2's row, and the latest right row is carried
+   forward.
 
-A window partition therefore never holds more than one key's single day.
+A window partition therefore never holds more than one key's single hour.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 def asof_latest(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts: str,
                 right_ts: str, right_tiebreak: str, payload: Sequence[str],
-                out: str = "match") -> DataFrame:
+                out: str = "match", bucket: str = "hour") -> DataFrame:
     """Left rows with ``out``: a struct of ``payload`` from the right row of the same keys
     with the greatest ``right_ts`` (ties: greatest ``right_tiebreak``) not after ``left_ts``.
 
@@ -41,14 +42,15 @@ def asof_latest(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts:
         valid = valid & F.col(k).isNotNull()
     rsel = right.where(valid).select(
         *keys, F.col(right_ts).alias("__t"), rank.alias("__rank"), pay.alias("__pay"))
-    rsel = rsel.withColumn("__day", F.to_date("__t"))
+    rsel = rsel.withColumn("__day", F.date_trunc(bucket, "__t"))
     lcols = left.columns
-    lsel = left.withColumn("__t", F.col(left_ts)).withColumn("__day", F.to_date("__t"))
+    lsel = left.withColumn("__t", F.col(left_ts)).withColumn("__day",
+                                                             F.date_trunc(bucket, "__t"))
 
-    # 1. Latest right row per key and day.
+    # 1. Latest right row per key and bucket.
     per_day = rsel.groupBy(*keys, "__day").agg(
         F.max_by(F.struct("__rank", "__pay"), F.col("__rank")).alias("__last"))
-    # 2. Latest right row of the days before each left day.
+    # 2. Latest right row of the buckets before each left bucket.
     left_days = lsel.where(F.col("__day").isNotNull()).select(*keys, "__day").distinct()
     day_rows = (left_days.select(*keys, "__day", F.lit(0).alias("__k"),
                                  F.lit(None).cast(per_day.schema["__last"].dataType)
@@ -59,7 +61,7 @@ def asof_latest(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts:
     before = (day_rows.withColumn("__prev", F.last("__last", ignorenulls=True).over(w_days))
               .where((F.col("__k") == 0) & F.col("__prev").isNotNull())
               .select(*keys, "__day", "__prev"))
-    # 3. Merge within each key and day: the seed row, then right and left rows by time.
+    # 3. Merge within each key and bucket: the seed row, then right and left rows by time.
     seed = before.select(*keys, "__day", F.lit(None).cast("timestamp_ntz").alias("__t"),
                          F.lit(0).alias("__kind"), F.col("__prev.__rank").alias("__rank"),
                          F.col("__prev.__pay").alias("__pay"))

@@ -1,6 +1,6 @@
-"""The day-bucketed as-of join and sessionisation equal brute-force answers.
+"""The bucketed as-of join and sessionisation equal brute-force answers.
 
-Times cluster around midnight so that sessions and matches cross day buckets.
+Times cluster around midnight so that sessions and matches cross day and hour buckets.
 """
 
 from __future__ import annotations
@@ -100,3 +100,18 @@ def test_exact_median_matches_brute_force(spark, rows, width):
     assert got.keys() == want.keys()
     for g in want:
         assert abs(got[g] - want[g]) < 1e-9
+
+
+def test_exact_median_with_many_ties(spark):
+    import statistics
+
+    from starmart.operators.aggregates import exact_median
+
+    # Group 1 is hot: most values repeat inside one bucket. Group 2 has an even
+    # count whose two middle values sit in different buckets.
+    rows = ([(1, 30.0)] * 500 + [(1, 30.5)] * 499 + [(1, 2.0), (1, 90.0), (1, None)]
+            + [(2, 1.0), (2, 5.0), (2, 7.25), (2, 40.0)] + [(None, 3.0)])
+    got = {r.g: r.median for r in exact_median(spark.createDataFrame(rows, VALUES), ["g"], "v")
+           .collect()}
+    want = {g: statistics.median([v for k, v in rows if k == g and v is not None]) for g in (1, 2)}
+    assert got == want
