@@ -122,6 +122,60 @@ GROUP BY 1, 2
 """
 
 
+
+def build_specialist_engagement_monthly(t: Tables) -> DataFrame:
+    """Per doctor specialty and month, likes, views and engaged items on doctors' content.
+
+    Likes and views of articles, stories and music count once per reaction
+    id, by the month of ``updated_at``. They are reduced to one row per item
+    and month before meeting the content and doctor tables, so a hot item
+    ships one row per task; the specialty then comes from the item's doctor.
+    ``items`` counts the items with at least one like or view that month.
+    Items without a doctor, or whose doctor is unknown, are left out.
+    """
+    owned = {"article": "articles", "story": "stories", "music": "musics"}
+    r = reactions_once(t["reactions"], "content_type", "content_id", "action", "updated_at")
+    r = r.where(F.col("updated_at").isNotNull() & F.col("content_id").isNotNull()
+                & F.col("content_type").isin(list(owned)) & (is_like() | is_view()))
+    per_item = (r.groupBy("content_type", "content_id", month_start("updated_at").alias("month"))
+                .agg(F.count_if(is_like()).alias("likes"), F.count_if(is_view()).alias("views")))
+    items = content_items(t, owned, extra=("doctor_id",)).where(F.col("doctor_id").isNotNull())
+    doctors = t["doctors"].select(F.col("id").alias("doctor_id"), "specialist")
+    joined = (per_item.join(items, ["content_type", "content_id"], "inner")
+              .join(doctors, "doctor_id", "inner"))
+    return joined.groupBy("specialist", "month").agg(
+        F.sum("likes").cast("bigint").alias("likes"),
+        F.sum("views").cast("bigint").alias("views"),
+        F.count(F.lit(1)).cast("bigint").alias("items"))
+
+
+def specialist_engagement_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build_specialist_engagement_monthly(
+        read_tables(spark, source_dir, ["articles", "stories", "musics", "doctors", "reactions"]))
+
+
+SPECIALIST_ENGAGEMENT_MONTHLY_SQL = """
+WITH r AS (SELECT DISTINCT id, content_type, content_id, action, updated_at FROM reactions
+           WHERE updated_at IS NOT NULL AND content_id IS NOT NULL
+             AND action IN ('like', 'view') AND content_type IN ('article', 'story', 'music')),
+items AS (
+  SELECT 'article' AS ct, id, doctor_id FROM articles
+  UNION ALL SELECT 'story', id, doctor_id FROM stories
+  UNION ALL SELECT 'music', id, doctor_id FROM musics
+),
+per_item AS (
+  SELECT content_type, content_id, CAST(date_trunc('month', updated_at) AS DATE) AS month,
+         count(*) FILTER (WHERE action = 'like') AS likes,
+         count(*) FILTER (WHERE action = 'view') AS views
+  FROM r GROUP BY ALL
+)
+SELECT d.specialist, p.month, sum(p.likes) AS likes, sum(p.views) AS views, count(*) AS items
+FROM per_item p JOIN items i ON p.content_type = i.ct AND p.content_id = i.id
+JOIN doctors d ON d.id = i.doctor_id
+GROUP BY 1, 2
+"""
+
+
 TOP_N = 10
 
 

@@ -217,6 +217,59 @@ SELECT r.user_id, r.id AS user_mood_id, r.date, t.name AS moods_name
 FROM ranked r LEFT JOIN mood_types t ON r.mood_type_id = t.id WHERE rn = 1
 """
 
+def build_mood_before_consultation(t: Tables) -> DataFrame:
+    """Each consultation with the mood its user last logged at or before booking.
+
+    An as-of join on the user: the candidate is the mood with the greatest
+    ``created_at`` (ties: greatest id) not after the consultation's
+    ``created_at``. Every consultation is kept; one whose user logged no mood
+    before it (or that has no user or booking time) has null mood columns.
+    The mood's name is looked up after the match, and ``hours_before`` is the
+    time from logging the mood to booking. See
+    :func:`starmart.operators.asof.asof_latest` for how a user who logs a
+    large share of all moods is kept from landing in one task.
+    """
+    cons = t["consultations"].select(F.col("id").alias("consultation_id"), "user_id",
+                                     "doctor_id", F.col("created_at").alias("booked_at"))
+    moods = t["moods"].select("user_id", F.col("id").alias("mood_id"), "mood_type_id",
+                              F.col("created_at").alias("logged_at"))
+    matched = asof_latest(cons, moods, ["user_id"], "booked_at", "logged_at", "mood_id",
+                          ["mood_id", "mood_type_id", "logged_at"])
+    flat = matched.select("consultation_id", "user_id", "doctor_id", "booked_at",
+                          F.col("match.mood_id").alias("mood_id"),
+                          F.col("match.mood_type_id").alias("mood_type_id"),
+                          F.col("match.logged_at").alias("mood_logged_at"))
+    named = join_lookup(flat, t["mood_types"], "mood_type_id", "id", ["name"], prefix="type_")
+    gap = F.timestamp_diff("MICROSECOND", F.col("mood_logged_at"), F.col("booked_at"))
+    return named.select("consultation_id", "user_id", "doctor_id", "booked_at", "mood_id",
+                        F.col("type_name").alias("moods_name"), "mood_logged_at",
+                        (gap.cast("double") / 3.6e9).alias("hours_before"))
+
+
+def mood_before_consultation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build_mood_before_consultation(
+        read_tables(spark, source_dir, ["consultations", "moods", "mood_types"]))
+
+
+MOOD_BEFORE_CONSULTATION_SQL = """
+WITH m AS (
+  SELECT c.id AS consultation_id,
+         arg_max(mo.id, (mo.created_at, mo.id)) AS mood_id,
+         max(mo.created_at) AS mood_logged_at
+  FROM consultations c JOIN moods mo
+    ON mo.user_id = c.user_id AND mo.created_at <= c.created_at
+  GROUP BY c.id
+)
+SELECT c.id AS consultation_id, c.user_id, c.doctor_id, c.created_at AS booked_at,
+       m.mood_id, t.name AS moods_name, m.mood_logged_at,
+       (epoch_us(c.created_at) - epoch_us(m.mood_logged_at)) / 3600000000.0 AS hours_before
+FROM consultations c
+LEFT JOIN m ON m.consultation_id = c.id
+LEFT JOIN moods mo ON mo.id = m.mood_id
+LEFT JOIN mood_types t ON t.id = mo.mood_type_id
+"""
+
+
 # ---------------------------------------------------------------------------
 # Users and publications
 # ---------------------------------------------------------------------------

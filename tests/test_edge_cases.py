@@ -92,3 +92,32 @@ def test_empty_events_give_zero_counts(spark):
     none = facts.build_fact_consultation_doctor_fix(
         {"consultations": consultation_tables(spark)["consultations"]}, "2030-01-01 06:00:00")
     assert none.count() == 0
+
+
+def test_mood_before_consultation_ties_and_misses(spark):
+    from tests.fixtures import table, ts
+
+    from starmart.plans import people
+
+    moods = table(spark, "moods", [
+        # user 1: two moods at the same time (greater id wins), one exactly at booking
+        # time of consultation 11, one after it.
+        {"id": 1, "user_id": 1, "mood_type_id": 1, "created_at": ts("2024-01-10 08:00:00")},
+        {"id": 2, "user_id": 1, "mood_type_id": 2, "created_at": ts("2024-01-10 08:00:00")},
+        {"id": 3, "user_id": 1, "mood_type_id": 7, "created_at": ts("2024-01-12 09:30:00")},
+        {"id": 4, "user_id": 1, "mood_type_id": 1, "created_at": ts("2024-01-13 00:00:00")},
+        {"id": 5, "user_id": None, "mood_type_id": 1, "created_at": ts("2024-01-01")},
+    ])
+    mood_types = table(spark, "mood_types", [{"id": 1, "name": "calm"}, {"id": 2, "name": "sad"}])
+    consultations = table(spark, "consultations", [
+        {"id": 10, "user_id": 1, "doctor_id": 5, "created_at": ts("2024-01-11 10:00:00")},
+        {"id": 11, "user_id": 1, "doctor_id": 5, "created_at": ts("2024-01-12 09:30:00")},
+        {"id": 12, "user_id": 1, "doctor_id": 6, "created_at": ts("2024-01-09 23:59:59")},
+        {"id": 13, "user_id": None, "doctor_id": 6, "created_at": ts("2024-01-20")},
+        {"id": 14, "user_id": 2, "doctor_id": 6, "created_at": ts("2024-01-20")},
+    ])
+    out = people.build_mood_before_consultation(
+        {"moods": moods, "mood_types": mood_types, "consultations": consultations})
+    assert rows(out, ["consultation_id", "mood_id", "moods_name", "hours_before"]) == [
+        (10, 2, "sad", 26.0), (11, 3, None, 0.0), (12, None, None, None),
+        (13, None, None, None), (14, None, None, None)]
