@@ -1,8 +1,8 @@
 """Approximate aggregates for dashboards: distinct reactors, quantiles, heavy hitters.
 
-Sketch aggregates (HyperLogLog++ for distinct counts, Greenwald-Khanna for
+Sketch aggregates (HyperLogLog for distinct counts, Greenwald-Khanna for
 quantiles) merge in Spark's partial aggregation phase, so each task ships a
-fixed-size sketch per group instead of the group's values.
+bounded sketch per group instead of the group's values.
 """
 
 from __future__ import annotations
@@ -14,16 +14,24 @@ from starmart.functions.dates import to_day
 from starmart.plans.common import Tables, read_tables
 from starmart.plans.facts import settled_pairs
 
-# Relative standard deviation of the distinct-count sketch: 0.5 % (2^16
-# registers, about 48 KB per group), so a 2 % error bound sits at four
-# standard deviations.
-DISTINCT_RSD = 0.005
+# log2 of the distinct-count sketch's register count: 2^17 registers give a
+# measured relative error of about 0.3 % (root mean square), so a 2 % error
+# bound sits at about seven standard errors. The sketch keeps a compact list
+# of hashed values until a group grows large, so small groups are counted
+# almost exactly and ship a few bytes; only a group with many distinct users
+# in one task ships the full 128 KB register array.
+DISTINCT_LG_K = 17
 # Quantile sketch accuracy: rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 # Share of all views that makes an item a heavy hitter.
 HEAVY_HITTER_SHARE = 0.01
 
 
+def estimated_distinct(col: str, lg_k: int = DISTINCT_LG_K):
+    """Estimated distinct values of ``col`` (a HyperLogLog sketch, merged per group)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
 def _reactors(t: Tables) -> DataFrame:
     return t["reactions"].where(F.col("user_id").isNotNull() & F.col("updated_at").isNotNull())
 
@@ -32,7 +40,7 @@ def build_approx_daily_unique_reactors(t: Tables) -> DataFrame:
     """Estimated distinct reacting users per content type and day."""
     r = _reactors(t)
     return (r.groupBy("content_type", to_day("updated_at").alias("day"))
-            .agg(F.approx_count_distinct("user_id", DISTINCT_RSD).cast("bigint").alias("users_est")))
+            .agg(estimated_distinct("user_id").cast("bigint").alias("users_est")))
 
 
 def approx_daily_unique_reactors(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,7 +51,7 @@ def build_approx_daily_active_reactors(t: Tables) -> DataFrame:
     """Estimated distinct users reacting to anything, per day."""
     r = _reactors(t)
     return (r.groupBy(to_day("updated_at").alias("day"))
-            .agg(F.approx_count_distinct("user_id", DISTINCT_RSD).cast("bigint").alias("users_est")))
+            .agg(estimated_distinct("user_id").cast("bigint").alias("users_est")))
 
 
 def approx_daily_active_reactors(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -59,3 +59,33 @@ def test_settled_price_quantiles(spark, odd):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks, (r.payment_type, q, v)
             assert min(abs(k - target) for k in ranks) <= max(0.01 * n, 1)
+
+
+def test_daily_active_reactors_on_large_days(spark):
+    """Days with hundreds of thousands of users, where the sketch really estimates.
+
+    Each day's users repeat many times over, spread across many partitions,
+    so partial sketches from every task are merged.
+    """
+    from pyspark.sql import functions as F
+
+    days = 3
+    users_per_day = [150_000, 400_000, 90_000]
+    parts = []
+    for d, n in enumerate(users_per_day):
+        parts.append(spark.range(4 * n, numPartitions=16).select(
+            F.col("id").alias("id"),
+            (F.col("id") % n * 1_000_003 + d).alias("user_id"),
+            F.lit("article").alias("content_type"),
+            F.lit(1).cast("bigint").alias("content_id"),
+            F.lit("view").alias("action"),
+            (F.lit(f"2024-01-1{d} 00:00:00").cast("timestamp_ntz")
+             + F.make_dt_interval(secs=F.col("id") % 86_000)).alias("updated_at")))
+    reactions = parts[0]
+    for p in parts[1:]:
+        reactions = reactions.unionByName(p)
+    est = {r.day.day - 10: r.users_est
+           for r in approx.build_approx_daily_active_reactors({"reactions": reactions}).collect()}
+    assert sorted(est) == list(range(days))
+    for d, n in enumerate(users_per_day):
+        assert abs(est[d] - n) <= 0.02 * n, (d, est[d], n)
