@@ -185,8 +185,11 @@ def build_top_content_daily(t: Tables, n: int = TOP_N) -> DataFrame:
     r = r.where(is_view() & F.col("updated_at").isNotNull() & F.col("content_id").isNotNull())
     views = (r.groupBy(to_day("updated_at").alias("day"), "content_type", "content_id")
              .agg(F.count(F.lit(1)).alias("views")))
+    # An inner join with the distinct item keys keeps the same rows as a semi
+    # join, but the optimizer does not push it below the aggregation, so the
+    # content tables meet one row per item and day, not every reaction.
     items = content_items(t).distinct()
-    existing = views.join(items, ["content_type", "content_id"], "left_semi")
+    existing = views.join(items, ["content_type", "content_id"], "inner")
     ranked = top_n_per_group(existing, ["day", "content_type"],
                              [F.desc("views"), F.asc("content_id")], n)
     return ranked.select("day", "content_type", F.col("rank").cast("int").alias("rank"),
