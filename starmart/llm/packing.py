@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.frames import read_table, staged, texts
 from starmart.llm.text import blocks
-from starmart.llm.tokens import Encoder, load_tokenizer
+from starmart.llm.tokens import encoder, load_tokenizer
 
 MAX_LENGTH, BUCKETS, BATCH_TOKENS = 4096, 16, 65_536
 #: About so many sequences of a bucket are numbered by one task.
@@ -30,9 +30,8 @@ def token_counts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
         for batch in blocks(batches):
-            found = encoder.encode([t.decode("utf-8", "replace") for t in batch.column("text").to_pylist()])
+            found = encoder(definition).encode([t.decode("utf-8", "replace") for t in batch.column("text").to_pylist()])
             counts = pa.array([len(x) // 4 + 1 for x in found], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), counts], ["doc_id", "n_tokens"])
 

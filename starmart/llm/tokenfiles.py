@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.frames import read_table, texts
 from starmart.llm.text import blocks
-from starmart.llm.tokens import Encoder, load_tokenizer
+from starmart.llm.tokens import encoder, load_tokenizer
 from starmart.session import run_folder
 
 BLOCK, LANES, SECTION_IDS, FIT = 1024, 32, 1 << 20, 0.95
@@ -124,7 +124,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, number = Encoder(definition), TaskContext.get().partitionId(), 0
+        shard, number = TaskContext.get().partitionId(), 0
         documents: list[bytes] = []
         ids: list = []
 
@@ -137,7 +137,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
 
         for batch in blocks(batches):
             doc_ids = pa.list_(batch.schema.field("doc_id").type)
-            found = encoder.encode([t.decode("utf-8", "replace") for t in batch.column("text").to_pylist()])
+            found = encoder(definition).encode([t.decode("utf-8", "replace") for t in batch.column("text").to_pylist()])
             for doc_id, own in zip(batch.column("doc_id").to_pylist(), found):
                 documents.append(own + END_ID.to_bytes(4, "little"))
                 ids.append(doc_id)

@@ -9,6 +9,7 @@ that it has met. Any other text goes to the tokenizer as a whole.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -16,7 +17,17 @@ import numpy as np
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-WORDS_KEPT = 600_000
+WORDS_KEPT = 700_000
+#: Letters of the Latin script, of which a word with an optional space before it is never split.
+LETTERS = frozenset(c for c in map(chr, range(0x250)) if c.isalpha())
+TAILS = ".,;:!?"
+
+
+def byte_characters() -> list[str]:
+    """The character that byte-level vocabularies write for each byte: itself if it prints."""
+    prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = iter(range(256, 512))
+    return [chr(b) if b in prints else chr(next(others)) for b in range(256)]
 
 
 def load_tokenizer(path: str | None = None) -> str:
@@ -28,6 +39,12 @@ def load_tokenizer(path: str | None = None) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)).read_text()
 
 
+@lru_cache(maxsize=1)
+def encoder(definition: str) -> Encoder:
+    """The encoder of this worker process, with the words that earlier tasks have met."""
+    return Encoder(definition)
+
+
 class Encoder:
     """Encodes texts to little-endian 32-bit ids, without special tokens added."""
 
@@ -35,6 +52,8 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.line_break = self._ids("\n")
         self.by_word = self.tokenizer.pre_tokenizer is not None and len(self.line_break) == 1
+        self.characters = byte_characters()
+        self.tails = {c: self._ids(c).tobytes() for c in TAILS}
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
@@ -46,15 +65,28 @@ class Encoder:
             return None
         return ("\n" + text.replace("\n", " \n")).split(" ")
 
+    def _word(self, word: str) -> bytes:
+        """The ids of a word of Latin letters, with or without a space in front."""
+        written = "".join(map(self.characters.__getitem__, word.encode()))
+        return b"".join(t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(written))
+
     def _learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), 5000):
-            part = words[at : at + 5000]
-            joined = "\n".join(w[1:] if w[0] == "\n" else " " + w for w in part)
-            ids = self._ids(joined)
+        rest, mark = [], self.line_break.tobytes()
+        for word in words:
+            tail = self.tails.get(word[-1:], b"")
+            body = word[:-1] if tail else word
+            first = body[:1] == "\n"
+            if len(body) > first and LETTERS.issuperset(body[first:]):
+                self.known[word] = (mark + self._word(body[1:]) if first else self._word(" " + body)) + tail
+            else:
+                rest.append(word)
+        for at in range(0, len(rest), 500):
+            part = rest[at : at + 500]
+            ids = self._ids("\n".join(w[1:] if w[0] == "\n" else " " + w for w in part))
             cuts = np.flatnonzero(ids == self.line_break[0]).tolist()
             for word, begin, end in zip(part, [-1, *cuts], [*cuts, len(ids)], strict=True):
                 own = ids[begin + 1 : end].tobytes()
-                self.known[word] = self.line_break.tobytes() + own if word[0] == "\n" else own
+                self.known[word] = mark + own if word[0] == "\n" else own
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as bytes, four for each id."""
