@@ -61,7 +61,7 @@ class Encoder:
 
     def _pieces(self, text: str) -> list[str] | None:
         """Words, those after a line break with it in front; None if white space is not single."""
-        if not self.by_word or len(text.split()) != text.count(" ") + text.count("\n") + 1:
+        if not self.by_word or text.split() != text.replace("\n", " ").split(" "):
             return None
         return ("\n" + text.replace("\n", " \n")).split(" ")
 
