@@ -46,4 +46,4 @@ def clean_address(c: Column | str) -> Column:
 
 def normalise_email(c: Column | str) -> Column:
     """Trim surrounding whitespace and lower-case, so case variants compare equal."""
-    return F.lower(F.trim(_col(c)))
+    return F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))

@@ -28,7 +28,6 @@ from starmart.operators.joins import (
     join_inner,
     join_lookup,
     join_spine,
-    sized_broadcast,
 )
 from starmart.operators.project import drop_rename, project_columns, stamp_run
 from starmart.operators.sets import replace_run_in_history, union_history
@@ -63,7 +62,6 @@ __all__ = [
     "once_per_id",
     "project_columns",
     "replace_run_in_history",
-    "sized_broadcast",
     "sort_rows",
     "stamp_run",
     "sum_by_key",

@@ -2,8 +2,6 @@
 
 Join strategy is left to Catalyst and adaptive execution, which switch a
 sort-merge join to a broadcast hash join when a side proves small at run time.
-An explicit broadcast is only used through :func:`sized_broadcast`, which first
-proves that the side has at most ``max_rows`` rows.
 """
 
 from __future__ import annotations
@@ -15,24 +13,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.casts import fill_zero
 
-# Largest lookup table that is broadcast to every task.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large
-    table, which is then joined by the planner's normal strategy.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def join_lookup(df: DataFrame, lookup: DataFrame, fk: str, pk: str,
-                cols: Sequence[str], prefix: str = "",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                cols: Sequence[str], prefix: str = "") -> DataFrame:
     """Left-join a code table; unmatched or null keys get null looked-up columns.
 
     The lookup's key is assumed unique (it is an entity id), so the output
@@ -40,7 +23,6 @@ def join_lookup(df: DataFrame, lookup: DataFrame, fk: str, pk: str,
     """
     right = lookup.select(F.col(pk).alias("__lookup_key"),
                           *[F.col(c).alias(prefix + c) for c in cols])
-    right = sized_broadcast(right, max_rows)
     return df.join(right, F.col(fk) == F.col("__lookup_key"), "left").drop("__lookup_key")
 
 

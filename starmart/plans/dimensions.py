@@ -80,10 +80,7 @@ def build_dim_post(t: Tables) -> DataFrame:
 
 
 def build_dim_user_moods(t: Tables) -> DataFrame:
-    """Each logged mood with its type's name; unmatched or null types give a null name.
-
-    ``mood_types`` is a small code table, broadcast after a size check.
-    """
+    """Each logged mood with its type's name; unmatched or null types give a null name."""
     moods = join_lookup(t["moods"], t["mood_types"], "mood_type_id", "id", ["name"],
                         prefix="type_")
     return dimension(moods, {
@@ -184,6 +181,16 @@ def dim_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_dim_transactions(read_tables(spark, source_dir, ["transactions"]))
 
 
+def dim_forum(spark: SparkSession, source_dir: str) -> DataFrame:
+    """dim_forum built from the source tables under ``source_dir``."""
+    return build_dim_forum(read_tables(spark, source_dir, ["forums"]))
+
+
+def dim_complaints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """dim_complaints built from the source tables under ``source_dir``."""
+    return build_dim_complaints(read_tables(spark, source_dir, ["complaints"]))
+
+
 def dim_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """dim_ratings built from the source tables under ``source_dir``."""
     return build_dim_ratings(read_tables(spark, source_dir, ["ratings"]))
@@ -226,6 +233,14 @@ SELECT id AS music_id, doctor_id,
 FROM musics
 """
 
+DIM_FORUM_SQL = (
+    "SELECT id AS forum_id, doctor_id, name, description, created_at, updated_at FROM forums"
+)
+
+DIM_COMPLAINTS_SQL = (
+    "SELECT id AS complaint_id, name, age, gender, message, medical_history FROM complaints"
+)
+
 DIM_POST_SQL = (
     "SELECT id AS post_id, user_id, forum_id, content, created_at, updated_at FROM posts"
 )

@@ -289,7 +289,7 @@ def duplicate_user_emails(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 DUPLICATE_USER_EMAILS_SQL = """
-SELECT lower(trim(email)) AS email, count(*) AS accounts, min(id) AS first_user_id,
+SELECT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS email, count(*) AS accounts, min(id) AS first_user_id,
        max(id) AS last_user_id
 FROM users WHERE email IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
 """

@@ -40,17 +40,19 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def merge_into_partitions(spark: SparkSession, updates: DataFrame, path: str,
                           part: Column, staging: str,
                           remove: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-                          keys: Sequence[str] = ()) -> None:
+                          keys: Sequence[str] = (), also: DataFrame | None = None) -> None:
     """Merge ``updates`` into the table at ``path``, partitioned by ``part``.
 
     Existing rows of the touched partitions are kept unless ``remove`` (or,
     by default, a key match on ``keys``) drops them; the updates are added;
     the touched partitions are rewritten from a staged copy, because a job
-    cannot overwrite the files it is reading.
+    cannot overwrite the files it is reading. ``also`` names further partitions
+    that hold rows to remove; a partition left without rows is emptied.
     """
     upd = updates.withColumn(PART_COL, part.cast("string")).persist()
     try:
-        parts = [r[0] for r in upd.select(PART_COL).distinct().collect()]
+        touched = upd.select(PART_COL) if also is None else upd.select(PART_COL).union(also)
+        parts = [r[0] for r in touched.distinct().collect()]
         if not parts:
             return
         merged = upd
@@ -64,7 +66,12 @@ def merge_into_partitions(spark: SparkSession, updates: DataFrame, path: str,
             merged = kept.unionByName(upd)
         stage = f"{staging}/{uuid.uuid4().hex}"
         merged.write.mode("errorifexists").parquet(stage)
-        (spark.read.schema(upd.schema).parquet(stage).write.mode("overwrite")
+        staged = spark.read.schema(upd.schema).parquet(stage)
+        filled = {r[0] for r in staged.select(PART_COL).distinct().collect()}
+        (staged.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(PART_COL).parquet(path))
+        for part_value in set(parts) - filled - {None}:
+            (staged.drop(PART_COL).limit(0).write.mode("overwrite")
+             .parquet(f"{path}/{PART_COL}={part_value}"))
     finally:
         upd.unpersist()
