@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans.load import check_source_schemas, read_snapshot
-from starmart.schemas import SOURCE_DDL, source_schema
+from starmart.schemas import OPTIONAL_SOURCE_DDL, SOURCE_DDL, source_schema
 from starmart.sources import (
     JdbcSource,
     ParquetFolderSource,
@@ -20,7 +20,7 @@ from starmart.sources import (
 
 def test_folder_discovery_limits_to_app_tables(spark, sf001):
     names = app_source(spark, sf001).list_tables()
-    assert names == sorted(SOURCE_DDL)
+    assert names == sorted([*SOURCE_DDL, *OPTIONAL_SOURCE_DDL])
     everything = ParquetFolderSource(spark, sf001).list_tables()
     assert "lineitem" in everything and set(names) <= set(everything)
 
