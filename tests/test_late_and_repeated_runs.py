@@ -13,7 +13,6 @@ from starmart.plans import load
 from starmart.plans.people import build_duplicate_user_emails
 from starmart.sinks import Warehouse
 from starmart.streaming import jobs
-from starmart.streaming.upsert import read_table
 
 DAY = dt.datetime(2024, 1, 15)
 
@@ -37,21 +36,21 @@ EARLY = [reaction(1, DAY), reaction(2, DAY + dt.timedelta(minutes=5))]
 LATE = [reaction(3, DAY - dt.timedelta(days=10)), reaction(2, DAY + dt.timedelta(minutes=5))]
 
 
-@pytest.mark.parametrize("start,schema,count", [
-    (jobs.start_daily_engagement_counts, jobs.DAILY_COUNTS_SCHEMA, "views"),
-    (jobs.start_hourly_reaction_counts, jobs.HOURLY_COUNTS_SCHEMA, "reactions"),
-    (lambda *a: jobs.start_trending_alerts(*a, threshold=1), jobs.TRENDING_SCHEMA, "views"),
-    (jobs.start_user_sessions, jobs.SESSION_SCHEMA, "reactions"),
+@pytest.mark.parametrize("start,read,count", [
+    (jobs.start_daily_engagement_counts, jobs.read_daily_counts, "views"),
+    (jobs.start_hourly_reaction_counts, jobs.read_hourly_counts, "reactions"),
+    (lambda *a: jobs.start_trending_alerts(*a, threshold=1), jobs.read_trending_alerts, "views"),
+    (jobs.start_user_sessions, jobs.read_sessions, "reactions"),
 ], ids=["daily", "hourly", "trending", "sessions"])
-def test_rows_ten_days_late_count(spark, scratch_dir, start, schema, count):
+def test_rows_ten_days_late_count(spark, scratch_dir, start, read, count):
     paths = run_twice(spark, scratch_dir, start, EARLY, LATE)
-    assert read_table(spark, paths.table, schema).agg(F.sum(count)).first()[0] == 3
+    assert read(spark, paths).agg(F.sum(count)).first()[0] == 3
 
 
 def test_late_row_before_midnight_leaves_one_session(spark, scratch_dir):
     paths = run_twice(spark, scratch_dir, jobs.start_user_sessions,
                       [reaction(1, DAY + dt.timedelta(minutes=5))], [reaction(2, DAY - dt.timedelta(minutes=10))])
-    rows = read_table(spark, paths.table, jobs.SESSION_SCHEMA).collect()
+    rows = jobs.read_sessions(spark, paths).collect()
     assert [(r.session_start, r.reactions) for r in rows] == [(DAY - dt.timedelta(minutes=10), 2)]
 
 
