@@ -1,72 +1,41 @@
 """Reusable DataFrame operators for star-schema loads."""
 
 from starmart.operators.aggregates import (
-    count_by_key,
-    count_by_key_day,
-    dedupe_by_key,
     distinct_keys,
     latest_order,
     latest_row,
-    mean_by_key,
     once_per_id,
-    sum_by_key,
     summarize_with_latest,
 )
 from starmart.operators.filters import (
     SETTLED_PAYMENT_STATUS,
     VALID_CONSULTATION_STATUSES,
-    filter_day,
-    filter_equal,
-    filter_in,
-    filter_not_equal,
     is_valid_consultation,
     valid_consultations,
 )
-from starmart.operators.joins import (
-    join_back_inner,
-    join_back_left,
-    join_inner,
-    join_lookup,
-    join_spine,
-)
-from starmart.operators.project import drop_rename, project_columns, stamp_run
-from starmart.operators.sets import replace_run_in_history, union_history
+from starmart.operators.joins import join_lookup, join_spine
+from starmart.operators.project import project_columns, stamp_run
+from starmart.operators.sets import replace_run_in_history
 from starmart.operators.shapes import daily_activity, day_events, dimension
-from starmart.operators.windows import latest_per_key, sort_rows, top_n_per_group
+from starmart.operators.windows import top_n_per_group
 
 __all__ = [
     "SETTLED_PAYMENT_STATUS",
     "VALID_CONSULTATION_STATUSES",
-    "count_by_key",
-    "count_by_key_day",
     "daily_activity",
     "day_events",
-    "dedupe_by_key",
     "dimension",
     "distinct_keys",
-    "drop_rename",
-    "filter_day",
-    "filter_equal",
-    "filter_in",
-    "filter_not_equal",
     "is_valid_consultation",
-    "join_back_inner",
-    "join_back_left",
-    "join_inner",
     "join_lookup",
     "join_spine",
     "latest_order",
-    "latest_per_key",
     "latest_row",
-    "mean_by_key",
     "once_per_id",
     "project_columns",
     "replace_run_in_history",
-    "sort_rows",
     "stamp_run",
-    "sum_by_key",
     "summarize_with_latest",
     "top_n_per_group",
-    "union_history",
     "valid_consultations",
 ]

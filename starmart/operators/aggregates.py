@@ -14,8 +14,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import to_day
-
 
 def _not_null(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     cond = None
@@ -25,40 +23,11 @@ def _not_null(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.where(cond) if cond is not None else df
 
 
-def count_by_key(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Rows per non-null key."""
-    return _not_null(df, [key]).groupBy(key).agg(F.count(F.lit(1)).alias(name))
-
-
-def count_by_key_day(df: DataFrame, key: str, ts: str, name: str,
-                     day_col: str = "day") -> DataFrame:
-    """Rows per non-null key and calendar day of ``ts``."""
-    return (_not_null(df, [key, ts])
-            .groupBy(F.col(key), to_day(ts).alias(day_col))
-            .agg(F.count(F.lit(1)).alias(name)))
-
-
-def sum_by_key(df: DataFrame, key: str, col: str, name: str) -> DataFrame:
-    """Sum per key, skipping nulls; an all-null group sums to 0."""
-    return (_not_null(df, [key]).groupBy(key)
-            .agg(F.coalesce(F.sum(col), F.lit(0)).alias(name)))
-
-
-def mean_by_key(df: DataFrame, key: str, col: str, name: str) -> DataFrame:
-    """Unrounded mean per key, skipping nulls; null for an all-null group."""
-    return _not_null(df, [key]).groupBy(key).agg(F.avg(col).cast("double").alias(name))
-
-
 def distinct_keys(df: DataFrame, col: str, name: str) -> DataFrame:
     """The distinct values of an entity id, as a spine for dense facts."""
     return df.select(F.col(col).alias(name)).distinct()
 
 
-def dedupe_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key combination (for rows that are copies of each other)."""
-    return df.dropDuplicates(list(keys))
-
-
 def once_per_id(df: DataFrame, key: str = "id") -> DataFrame:
     """Collapse re-delivered copies: rows with the same id are identical, keep one.
 
@@ -117,19 +86,18 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, bucket_width: f
                  out: str = "median") -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values for an even count).
 
-    No group's values are gathered in one place: values are counted per
-    (group, bucket of ``bucket_width``) with partial aggregation, a running
-    count over each group's buckets locates the bucket(s) holding the middle
-    rank(s), and only the distinct values of those buckets, each with its
-    count (again aggregated partially), are ranked, each bucket in its own
-    window partition. A hot group whose values pile up in one bucket thus
-    ships one row per distinct value, not one per row. Null values are ignored.
+    No group's values are gathered in one place: rows are first reduced to the
+    distinct values of each group with their counts. A running count over
+    buckets of ``bucket_width`` locates the bucket(s) holding the middle
+    rank(s), and only the values of those buckets are ranked, each bucket in
+    its own window partition. Null values are ignored.
     """
     keys = list(keys)
     rows = _not_null(df, keys).where(F.col(value).isNotNull()).select(
         *keys, F.col(value).cast("double").alias("__v"))
-    rows = rows.withColumn("__b", F.floor(F.col("__v") / F.lit(bucket_width)))
-    hist = rows.groupBy(*keys, "__b").agg(F.count(F.lit(1)).alias("__c"))
+    values = rows.groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__c")).withColumn(
+        "__b", F.floor(F.col("__v") / F.lit(bucket_width)))
+    hist = values.groupBy(*keys, "__b").agg(F.sum("__c").alias("__c"))
     wb = Window.partitionBy(*keys).orderBy("__b")
     hist = hist.withColumns({
         "__hi": F.sum("__c").over(wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
@@ -143,10 +111,7 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, bucket_width: f
     needed = hist.where(
         ((F.col("__k1") > F.col("__lo")) & (F.col("__k1") <= F.col("__hi")))
         | ((F.col("__k2") > F.col("__lo")) & (F.col("__k2") <= F.col("__hi"))))
-    picked = (rows.join(needed.select(*keys, "__b", "__lo", "__k1", "__k2"), [*keys, "__b"],
-                        "inner")
-              .groupBy(*keys, "__b", "__lo", "__k1", "__k2", "__v")
-              .agg(F.count(F.lit(1)).alias("__c")))
+    picked = values.join(needed.select(*keys, "__b", "__lo", "__k1", "__k2"), [*keys, "__b"])
     wr = Window.partitionBy(*keys, "__b").orderBy("__v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     # Ranks held by each distinct value: (__vlo, __vhi].

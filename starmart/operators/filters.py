@@ -1,15 +1,10 @@
-"""Row filters: one business day, status sets, exact equality."""
+"""Which consultations count."""
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import in_day, parse_day
-
 # Consultation statuses that count as a real booking. Matching is exact:
 # 'Done', ' done' and null are not valid.
 VALID_CONSULTATION_STATUSES = ("done", "active", "incoming")
@@ -17,30 +12,6 @@ VALID_CONSULTATION_STATUSES = ("done", "active", "incoming")
 SETTLED_PAYMENT_STATUS = "settlement"
 
 
-def filter_day(df: DataFrame, ts: str, day: dt.date | str) -> DataFrame:
-    """Keep rows whose timestamp lies on one calendar day; null never qualifies.
-
-    Written as a half-open range on the raw column so the Parquet scan gets
-    it as a pushed range filter.
-    """
-    return df.where(in_day(ts, parse_day(day)))
-
-
-def filter_in(df: DataFrame, col: str, values: Iterable[str]) -> DataFrame:
-    """Keep rows whose value is exactly one of ``values`` (case-sensitive)."""
-    return df.where(F.col(col).isin(list(values)))
-
-
-def filter_equal(df: DataFrame, col: str, value) -> DataFrame:
-    """Keep rows whose value equals ``value``; null never qualifies."""
-    return df.where(F.col(col) == F.lit(value))
-
-
-def filter_not_equal(df: DataFrame, col: str, value) -> DataFrame:
-    """Remove rows equal to ``value``; rows where the column is null are kept."""
-    return df.where(~F.col(col).eqNullSafe(F.lit(value)))
-
-
 def is_valid_consultation(status: Column | str = "status") -> Column:
     c = F.col(status) if isinstance(status, str) else status
     return c.isin(list(VALID_CONSULTATION_STATUSES))

@@ -40,25 +40,3 @@ def join_spine(keys: DataFrame, measures: Sequence[DataFrame], key: str,
         out = out.withColumns({c: fill_zero(c) for c in fill})
     return out
 
-
-def join_inner(left: DataFrame, right: DataFrame, fk: str, pk: str,
-               left_cols: Sequence[str], right_cols: Sequence[str],
-               suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
-    """Inner equi-join of two tables; clashing column names get suffixes."""
-    clash = set(left_cols) & set(right_cols)
-    lsel = [F.col(c).alias(c + suffixes[0] if c in clash else c) for c in left_cols]
-    rsel = [F.col(c).alias(c + suffixes[1] if c in clash else c) for c in right_cols]
-    left_df = left.select(*lsel, F.col(fk).alias("__jk"))
-    right_df = right.select(*rsel, F.col(pk).alias("__jk_r"))
-    joined = left_df.join(right_df, F.col("__jk") == F.col("__jk_r"), "inner")
-    return joined.drop("__jk", "__jk_r")
-
-
-def join_back_inner(latest: DataFrame, agg: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach a group total to the group's latest row."""
-    return latest.join(agg, list(keys), "inner")
-
-
-def join_back_left(agg: DataFrame, latest: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach the latest row's columns to a group aggregate."""
-    return agg.join(latest, list(keys), "left")

@@ -21,17 +21,6 @@ def project_columns(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataF
     return df.select(*cols)
 
 
-def drop_rename(df: DataFrame, drop: list[str] | tuple[str, ...] = (),
-                rename: Mapping[str, str] | None = None) -> DataFrame:
-    """Drop columns, then rename; a rename whose source is absent is ignored."""
-    out = df.drop(*drop) if drop else df
-    if rename:
-        present = {k: v for k, v in rename.items() if k in out.columns}
-        if present:
-            out = out.withColumnsRenamed(present)
-    return out
-
-
 def stamp_run(df: DataFrame, stamps: Mapping[str, Column]) -> DataFrame:
     """Add constant run columns (run date, business day, load time)."""
     return df.withColumns(dict(stamps))

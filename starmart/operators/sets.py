@@ -6,11 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def union_history(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Union-all by column name; columns missing on one side become null."""
-    return history.unionByName(batch, allowMissingColumns=True)
-
-
 def replace_run_in_history(history: DataFrame, batch: DataFrame, run_col: str,
                            run_value: str, keys: list[str]) -> DataFrame:
     """Merge a run's batch into a history.

@@ -16,7 +16,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.casts import fill_zero
 from starmart.functions.dates import in_day
 from starmart.operators.aggregates import distinct_keys, once_per_id
 from starmart.operators.joins import join_spine
@@ -56,6 +55,3 @@ def daily_activity(entities: DataFrame, key: str, events: DataFrame,
               .agg(*[F.count_if(pred).alias(name) for name, pred in measures.items()]))
     return join_spine(spine, [counts], key, fill=list(measures))
 
-
-def zero_counts(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.withColumns({c: fill_zero(c) for c in cols})

@@ -1,4 +1,4 @@
-"""Ranking and ordering operators."""
+"""Ranking operators."""
 
 from __future__ import annotations
 
@@ -7,23 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.aggregates import latest_order, latest_row
-
-
-def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str,
-                   null_wins: bool = True) -> DataFrame:
-    """Keep each key's most recent whole row.
-
-    Greatest ``ts`` wins, ties go to the greatest ``tiebreak``; with
-    ``null_wins`` a null ``ts`` ranks after every timestamp.
-    """
-    return latest_row(df, keys, latest_order(ts, tiebreak, null_wins))
-
-
-def sort_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Ascending sort with nulls last. Only for presentation; no job needs a global order."""
-    return df.orderBy(*[F.asc_nulls_last(c) for c in cols])
-
 
 def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
                     n: int, rank_col: str = "rank") -> DataFrame:

@@ -15,12 +15,3 @@ def read_tables(spark: SparkSession, source_dir: str, names: Iterable[str]) -> d
     """Read the named source tables under ``source_dir`` with their declared schemas."""
     src = app_source(spark, source_dir)
     return {n: scan_table(src, n) for n in names}
-
-
-def sql_ts(value) -> str:
-    """A timestamp literal for the check SQL."""
-    return f"TIMESTAMP '{value}'"
-
-
-def sql_date(value) -> str:
-    return f"DATE '{value}'"

@@ -6,9 +6,7 @@ from starmart.sinks.warehouse import (
     RUN_DATE_COL,
     Warehouse,
     read_runs,
-    sink_append,
     sink_create,
-    sink_overwrite,
     sink_publish,
     sink_replace_run,
     write_mode_for,
@@ -20,9 +18,7 @@ __all__ = [
     "RUN_DATE_COL",
     "Warehouse",
     "read_runs",
-    "sink_append",
     "sink_create",
-    "sink_overwrite",
     "sink_publish",
     "sink_replace_run",
     "write_mode_for",

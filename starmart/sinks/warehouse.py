@@ -10,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from starmart.session import path_exists
+
 OVERWRITE = "overwrite"
 APPEND = "append"
 
@@ -43,15 +44,15 @@ class Warehouse:
         self.options = dict(options or {})
 
     def path(self, name: str) -> str:
+        """The folder of a table; catalog warehouses, which have none, are refused."""
+        if self.root is None:
+            raise ValueError("this job replaces single days and needs a folder warehouse")
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
         if self.database is not None:
             return self.spark.catalog.tableExists(name, self.database)
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return bool(p.getFileSystem(conf).exists(p))
+        return path_exists(self.spark, self.path(name))
 
     def write(self, df: DataFrame, name: str, mode: str) -> None:
         """Write ``df`` to table ``name``; a missing target is created from ``df``'s schema."""
@@ -78,16 +79,6 @@ def sink_create(df: DataFrame, target: Warehouse, name: str) -> bool:
     return True
 
 
-def sink_overwrite(df: DataFrame, target: Warehouse, name: str) -> None:
-    """Replace the whole table."""
-    target.write(df, name, OVERWRITE)
-
-
-def sink_append(df: DataFrame, target: Warehouse, name: str) -> None:
-    """Add rows without looking at existing ones."""
-    target.write(df, name, APPEND)
-
-
 def sink_publish(tables: Mapping[str, DataFrame], target: Warehouse) -> list[tuple[str, str]]:
     """Write a named set of tables by the prefix rule; returns ``(name, mode)`` per table.
 
@@ -108,23 +99,13 @@ def sink_replace_run(df: DataFrame, target: Warehouse, name: str, run_date: str,
                      run_col: str = RUN_DATE_COL) -> None:
     """Write one run's rows, replacing earlier rows of the same run date.
 
-    The table is partitioned by a string ``run_col``; only this run's
-    partition is replaced (dynamic partition overwrite) and other run dates
-    are kept. An empty batch still replaces its partition, so a rerun that
-    finds no rows leaves no stale rows behind. Folder warehouses only.
+    The table is partitioned by a string ``run_col``. The batch goes straight
+    into this run's partition folder and other run dates are kept. An empty
+    batch still replaces its partition, so a rerun that finds no rows leaves no
+    stale rows behind. Folder warehouses only.
     """
-    if target.root is None:
-        raise ValueError("per-run replace needs a folder warehouse")
-    batch = df.withColumn(run_col, F.lit(str(run_date)))
-    if batch.isEmpty():
-        # Dynamic overwrite skips partitions absent from the data, so write the
-        # empty batch straight into the partition folder, replacing its files.
-        (df.write.mode(OVERWRITE).format(target.fmt).options(**target.options)
-         .save(f"{target.path(name)}/{run_col}={run_date}"))
-        return
-    (batch.write.mode(OVERWRITE).format(target.fmt).options(**target.options)
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(run_col).save(target.path(name)))
+    (df.drop(run_col).write.mode(OVERWRITE).format(target.fmt).options(**target.options)
+     .save(f"{target.path(name)}/{run_col}={run_date}"))
 
 
 def read_runs(target: Warehouse, name: str, schema: StructType,

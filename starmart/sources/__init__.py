@@ -10,7 +10,6 @@ from starmart.sources.tables import (
     check_schema,
     scan_table,
     schema_report,
-    snapshot_tables,
 )
 
 __all__ = [
@@ -23,5 +22,4 @@ __all__ = [
     "check_schema",
     "scan_table",
     "schema_report",
-    "snapshot_tables",
 ]

@@ -70,13 +70,13 @@ class JdbcSource(TableSource):
     Tables are listed with ``list_query`` (one column of names), which
     defaults to the standard ``information_schema.tables``. Large tables are
     read in ``num_partitions`` parallel ranges of ``partition_column`` whose
-    bounds come from one ``min``/``max`` query; timestamps without zone are
-    read as ``TIMESTAMP_NTZ``.
+    bounds come from one ``min``/``max`` query; a table without that column is
+    read in one task. Timestamps without zone are read as ``TIMESTAMP_NTZ``.
     """
 
     def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None,
                  list_query: str | None = None, schema: str | None = None,
-                 partition_column: str = "id", num_partitions: int = 1):
+                 partition_column: str = "id", num_partitions: int = 16):
         self.spark = spark
         self.url = url
         self.properties = dict(properties or {})
@@ -104,14 +104,17 @@ class JdbcSource(TableSource):
 
     def read(self, name: str) -> DataFrame:
         table = self._qualified(name)
-        if self.num_partitions <= 1:
-            return self._reader().option("dbtable", table).load()
-        pc = self.partition_column
+        whole = self._reader().option("dbtable", table).load()
+        pc = next((c for c in whole.columns if c.lower() == self.partition_column.lower()), None)
+        if self.num_partitions <= 1 or pc is None:
+            return whole
+        dialects = self.spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects
+        quoted = dialects.get(self.url).quoteIdentifier(pc)
         bounds = (self._reader()
-                  .option("query", f"SELECT MIN({pc}) AS lo, MAX({pc}) AS hi FROM {table}")
+                  .option("query", f"SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {table}")
                   .load().collect()[0])
         if bounds[0] is None:
-            return self._reader().option("dbtable", table).load()
+            return whole
         return (self._reader().option("dbtable", table)
                 .option("partitionColumn", pc)
                 .option("lowerBound", str(bounds[0]))
@@ -188,17 +191,3 @@ def scan_table(source: TableSource, name: str, declared_schema: StructType | Non
         check_schema(name, df, schema)
     return df.select(*[F.col(f.name) for f in schema.fields])
 
-
-def snapshot_tables(source: TableSource, names: Iterable[str] | None = None,
-                    required: Iterable[str] = ()) -> dict[str, DataFrame]:
-    """Discover the source's tables and read each under its name.
-
-    ``required`` names must be present, or :class:`SchemaError` is raised
-    before anything is read.
-    """
-    present = source.list_tables()
-    missing = sorted(set(required) - set(present))
-    if missing:
-        raise SchemaError(f"source lacks required tables: {', '.join(missing)}")
-    wanted = present if names is None else [n for n in present if n in set(names)]
-    return {n: scan_table(source, n) for n in wanted}

@@ -5,7 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from tests.fixtures import RUN_TS, consultation_tables, engagement_tables, mood_tables
+from tests.fixtures import (
+    RUN_TS,
+    consultation_tables,
+    engagement_tables,
+    mood_tables,
+    table,
+    ts,
+)
 
 from starmart.plans import dimensions, facts
 
@@ -121,3 +128,23 @@ def test_mood_before_consultation_ties_and_misses(spark):
     assert rows(out, ["consultation_id", "mood_id", "moods_name", "hours_before"]) == [
         (10, 2, "sad", 26.0), (11, 3, None, 0.0), (12, None, None, None),
         (13, None, None, None), (14, None, None, None)]
+
+
+def test_profile_covers_undeclared_columns_and_long_texts(spark):
+    from starmart.plans.quality import profile_tables
+
+    rows = [("x" * 500, None), ("x" * 500, 1), ("x" * 499, 1), ("", 2), (None, 2)]
+    df = spark.createDataFrame(rows, "body string, extra bigint")
+    got = {r.column_name: tuple(r)[2:] for r in profile_tables({"t": df}).collect()}
+    assert got == {"body": (5, 1, 3), "extra": (5, 1, 2)}
+
+
+def test_ingest_quarantines_each_unusable_reaction_once(spark, scratch_dir):
+    from starmart.plans.quality import ingest_reaction_feed
+
+    good = {"id": 1, "content_type": "post", "content_id": 1, "action": "like", "updated_at": ts("2024-01-15")}
+    bad = [{**good, "id": 2, "content_id": None}, {**good, "id": 3, "action": "share", "updated_at": None}]
+    feed = table(spark, "reactions", [good, good, *bad, bad[0]])
+    assert [r.id for r in ingest_reaction_feed(spark, feed, scratch_dir).collect()] == [1]
+    refused = spark.read.parquet(f"{scratch_dir}/reactions_quarantine").collect()
+    assert sorted((r.id, r.reason) for r in refused) == [(2, "content_id"), (3, "action,updated_at")]
