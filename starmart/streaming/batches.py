@@ -2,27 +2,45 @@
 
 A micro-batch writes only its own rows, whatever days or users they touch, so
 its cost does not depend on how much the stream has stored before. A batch
-that is replayed after a failure replaces its own folder and counts once.
+that is replayed after a failure is stored beside the earlier attempt, and
+readers take one finished attempt of each batch, so it counts once. Nothing
+that an earlier run stored is replaced or removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+import uuid
 
-from starmart.session import path_exists
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Store the rows of one micro-batch, replacing an earlier attempt at the same batch."""
-    rows.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+    """Store the rows of one micro-batch in a folder of this attempt's own."""
+    rows.write.mode("errorifexists").parquet(f"{path}/{BATCH}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}")
+
+
+def _finished(spark: SparkSession, path: str) -> list[str]:
+    """The folder of the latest finished attempt at each micro-batch."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        f"{path}/{BATCH}=*/{ATTEMPT}=*/_SUCCESS")
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    latest: dict[str, tuple[int, str]] = {}
+    for file in files or []:
+        folder = file.getPath().getParent()
+        batch, this = folder.getParent().getName(), (file.getModificationTime(), folder.toString())
+        latest[batch] = max(latest.get(batch, this), this)
+    return [folder for _, folder in latest.values()]
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of all micro-batches with their ``batch_id``; none before the first batch."""
-    full = StructType([*schema.fields, StructField(BATCH, LongType())])
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path)
+    batch = StructField(BATCH, LongType())
+    folders = _finished(spark, path)
+    if not folders:
+        return spark.createDataFrame([], StructType([*schema.fields, batch]))
+    full = StructType([*schema.fields, batch, StructField(ATTEMPT, StringType())])
+    return spark.read.schema(full).option("basePath", path).parquet(*folders).drop(ATTEMPT)
