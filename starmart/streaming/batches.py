@@ -23,23 +23,24 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     rows.write.mode("errorifexists").parquet(f"{path}/{BATCH}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}")
 
 
-def _finished(spark: SparkSession, path: str) -> list[str]:
-    """The folder of the latest finished attempt at each micro-batch."""
+def finished_batches(spark: SparkSession, path: str) -> dict[int, str]:
+    """The id of each stored micro-batch with the folder of its latest finished attempt."""
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
         f"{path}/{BATCH}=*/{ATTEMPT}=*/_SUCCESS")
     files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    latest: dict[str, tuple[int, str]] = {}
+    latest: dict[int, tuple[int, str]] = {}
     for file in files or []:
         folder = file.getPath().getParent()
-        batch, this = folder.getParent().getName(), (file.getModificationTime(), folder.toString())
+        batch = int(folder.getParent().getName().split("=")[1])
+        this = (file.getModificationTime(), folder.toString())
         latest[batch] = max(latest.get(batch, this), this)
-    return [folder for _, folder in latest.values()]
+    return {batch: folder for batch, (_, folder) in latest.items()}
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of all micro-batches with their ``batch_id``; none before the first batch."""
     batch = StructField(BATCH, LongType())
-    folders = _finished(spark, path)
+    folders = finished_batches(spark, path).values()
     if not folders:
         return spark.createDataFrame([], StructType([*schema.fields, batch]))
     full = StructType([*schema.fields, batch, StructField(ATTEMPT, StringType())])
