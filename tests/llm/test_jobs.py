@@ -128,6 +128,18 @@ def test_repeated_passages(spark):
     assert all(r.of_doc_id < r.doc_id and r.first_word == 90 and r.n_words == 60 for r in found)
 
 
+def test_passages_side_by_side_that_lie_apart_in_the_earlier_document(spark):
+    docs = {}
+    for k, gap in enumerate([20, 60, 100, 150, 400, 600] * 3):
+        one, two = prose(1000 + k, 80), prose(2000 + k, 80)
+        docs[2 * k] = f"{prose(3000 + k, 90)} {one} {prose(4000 + k, gap)} {two} {prose(5000 + k, 70)}"
+        docs[2 * k + 1] = f"{one} {two}"
+    covered = {k: set() for k in docs}
+    for r in passages.repeated_passages(table(spark, docs)).collect():
+        covered[r.doc_id].update(range(r.first_word, r.first_word + r.n_words))
+    assert all(len(covered[k]) >= 150 for k in docs if k % 2)
+
+
 def test_batches_are_full_and_hold_every_token(spark, monkeypatch):
     monkeypatch.setattr(packing, "ROWS_PER_RUN", 10)
     lengths = spark.createDataFrame([(k, 1 + k * 37 % 900) for k in range(300)], "doc_id long, n_tokens long")
