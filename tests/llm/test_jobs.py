@@ -128,6 +128,15 @@ def test_repeated_passages(spark):
     assert all(r.of_doc_id < r.doc_id and r.first_word == 90 and r.n_words == 60 for r in found)
 
 
+def test_passages_of_common_sentences(spark):
+    one, two = prose(70, 30), prose(71, 30)
+    docs = {k: f"{prose(7000 + k, 60)} {(one, two)[k % 2]} {prose(8000 + k, 60)}" for k in range(400)}
+    docs |= {k: f"{prose(7000 + k, 60)} {one} {two} {prose(8000 + k, 60)}" for k in (150, 250, 350)}
+    found = passages.repeated_passages(table(spark, docs)).collect()
+    assert {(r.doc_id, r.of_doc_id) for r in found} >= {(250, 150), (350, 150)}
+    assert all(r.first_word == 60 and r.n_words == 60 for r in found)
+
+
 def test_passages_side_by_side_that_lie_apart_in_the_earlier_document(spark):
     docs = {}
     for k, gap in enumerate([20, 60, 100, 150, 400, 600] * 3):
