@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.frames import read_table, texts
+from starmart.llm.frames import read_table, staged, texts
 from starmart.llm.simhash import majority_bits
 from starmart.llm.text import Texts, blocks
 
@@ -72,14 +72,19 @@ class ItemIndex:
         return found[np.bitwise_count(self.prints[found] ^ fingerprint) <= RADIUS]
 
     def similarity(self, window: tuple[np.ndarray, np.ndarray], item: int) -> float:
-        """Shared weight of the runs of a window and an item, over the weight of all."""
+        """Shared weight of the runs of a window and an item, over the weight of all.
+
+        Runs that the item does not have weigh as much as its own do on average,
+        so that an edit counts the same whether or not other items share the text.
+        """
         (a, na), (b, nb) = window, self.shingles[item]
         every = np.union1d(a, b)
         counts = np.zeros((2, len(every)))
         counts[0, np.searchsorted(every, a)] = na
         counts[1, np.searchsorted(every, b)] = nb
-        at = np.minimum(np.searchsorted(self.known, every), len(self.known) - 1)
-        weight = np.where(self.known[at] == every, self.weight[at], 1.0)
+        own = self.weight[np.searchsorted(self.known, b)]
+        weight = np.full(len(every), np.average(own, weights=nb))
+        weight[np.searchsorted(every, b)] = own
         return float((counts.min(axis=0) * weight).sum() / (counts.max(axis=0) * weight).sum())
 
 
@@ -107,18 +112,49 @@ def find_items(index: ItemIndex, column: pa.Array) -> list[tuple[int, int, int,
     return [(*key, *value) for key, value in best.items()]
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different runs of words of each item."""
+    for batch in blocks(batches):
+        block = Texts(batch.column("text"))
+        hashes, bounds = block.shingles(block.word_hashes(lower=True), SHINGLE_WORDS)
+        runs = [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(runs).view(np.int64))], ["run"])
+
+
+def weigh_by_all_items(index: ItemIndex, shared: DataFrame) -> ItemIndex:
+    """The index with weights from ``shared``, the runs that several items have and their number."""
+    known = shared.sparkSession.createDataFrame(pa.table({"run": index.known.view(np.int64)}))
+    found = shared.join(known, "run").toArrow()
+    at = np.searchsorted(index.known, found.column("run").to_numpy().view(np.uint64))
+    index.weight[at] = 1 / found.column("items").to_numpy()
+    return index
+
+
 def item_passes(benchmark: DataFrame) -> Iterator[ItemIndex]:
-    """Indexes over all items, of a bounded size each; null texts are left out."""
+    """Indexes over all items, of a bounded size each; null texts are left out.
+
+    Weights come from all items, whatever the pass.
+    """
+    chosen = benchmark.where("text is not null").select("item_id", "text")
+    shared = None
+    if (chosen.agg(F.sum(F.octet_length("text"))).first()[0] or 0) > PASS_BYTES:
+        runs = texts(chosen).mapInArrow(_runs, "run long")
+        shared = staged(runs.groupBy("run").agg(F.count("*").alias("items")).where("items > 1"), "item-runs")
+
+    def index() -> ItemIndex:
+        made = ItemIndex(ids, items)
+        return weigh_by_all_items(made, shared) if shared is not None else made
+
     ids, items, size = [], [], 0
-    for row in benchmark.where("text is not null").select("item_id", "text").toLocalIterator():
+    for row in chosen.toLocalIterator():
         ids.append(row["item_id"])
         items.append(row["text"].encode())
         size += len(items[-1])
         if size >= PASS_BYTES:
-            yield ItemIndex(ids, items)
+            yield index()
             ids, items, size = [], [], 0
     if items:
-        yield ItemIndex(ids, items)
+        yield index()
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

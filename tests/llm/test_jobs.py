@@ -120,6 +120,20 @@ def test_leaks_verbatim_and_edited(spark, items):
     assert {r.doc_id for r in benchmarks.drop_leaking_documents(docs, items).collect()} == {3, 4}
 
 
+def test_leaks_of_items_that_share_text(spark, monkeypatch):
+    text = prose(300, 60).split()
+    edited = " ".join([*text[:30], "changed", *text[31:]])
+    shared = spark.createDataFrame([(k, " ".join(text)) for k in range(4)] + [(9, prose(301, 60))], "item_id long, text string")
+    docs = table(spark, {1: f"{prose(302, 50)} {edited} {prose(303, 50)}", 2: prose(304, 90)})
+    for size in (benchmarks.PASS_BYTES, 600):  # in one pass and in several
+        monkeypatch.setattr(benchmarks, "PASS_BYTES", size)
+        found = benchmarks.benchmark_leaks(docs, shared).collect()
+        assert {(r.doc_id, r.item_id) for r in found} == {(1, k) for k in range(4)}
+        assert {round(r.similarity, 2) for r in found} == {0.84}
+        weights = [x for index in benchmarks.item_passes(shared) for x in index.weight]
+        assert set(weights) == {0.25, 1.0}
+
+
 def test_repeated_passages(spark):
     shared = prose(30, 60)
     docs = table(spark, {k: f"{prose(40 + k, 90)} {shared} {prose(60 + k, 70)}" for k in range(1, 8)} | {50: prose(99, 300)})
