@@ -105,8 +105,9 @@ def label_words(scores: np.ndarray, first: np.ndarray, switch: float = SWITCH) -
     """The best path of every text; ``first`` bounds its words.
 
     No path that leaves a text's best single language can win if no run of
-    words favours another language by more than one switch. Running sums show
-    that for all texts at once; only the others are searched word by word.
+    words favours another language by more than half a switch: a path of two
+    runs or more has at least one switch for every two of them. Running sums
+    show that for all texts at once; only the others are searched word by word.
     """
     counts = np.diff(first)
     full = np.flatnonzero(counts)
@@ -120,7 +121,7 @@ def label_words(scores: np.ndarray, first: np.ndarray, switch: float = SWITCH) -
         total = np.cumsum(row) - step * owner
         begin = total - row
         rise = total - np.minimum.accumulate(begin)
-        mixed |= np.maximum.reduceat(rise, first[full]) > switch
+        mixed |= np.maximum.reduceat(rise, first[full]) > switch / 2
     for k in np.flatnonzero(mixed):
         part = slice(first[full[k]], first[full[k] + 1])
         labels[part] = best_path(scores[:, part], switch)

@@ -128,6 +128,11 @@ def test_label_words_equals_a_full_search():
         assert value(found[a:b]) == pytest.approx(value(path))
 
 
+def test_label_words_when_the_best_single_language_is_second_throughout():
+    scores = np.array([[0.0] * 3 + [-5.0] * 3, [-5.0] * 3 + [0.0] * 3, [-2.0] * 6])
+    assert label_words(scores, np.array([0, 6]), 10.0).tolist() == [0, 0, 0, 1, 1, 1]
+
+
 def test_isotonic_curve_never_falls():
     score, share = isotonic(np.arange(5.0), np.ones(5), np.array([0, 1, 0, 1, 1.0]))
     assert share.tolist() == [0, 0.5, 1] or np.all(np.diff(share) >= 0)
