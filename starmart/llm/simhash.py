@@ -226,13 +226,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
     """The row with the smallest ``doc_id`` of each group of near duplicates, with all its columns.
 
-    Of rows that share this id, the one whose text has the smallest hash stays,
-    and one of fully equal rows. Rows without an id stay, as nothing tells them apart.
+    Rows that share an id are told apart by their texts: of a group, the one
+    whose text has the smallest hash stays, and one of rows with the same id and
+    text. Rows without an id stay, as nothing tells them apart.
     """
-    found = near_duplicates(docs.where("doc_id is not null"), shingle_words, distance)
-    kept = found.where("doc_id = component_id").select("doc_id").distinct()
-    rows = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi")
-    first = rows.groupBy("doc_id").agg(F.min_by(F.struct(*docs.columns), F.xxhash64("text")).alias("row"))
+    named, key = docs.where("doc_id is not null"), F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    found = near_duplicates(named.select(key.alias("doc_id"), "text"), shingle_words, distance)
+    kept = found.where("doc_id = component_id").select("doc_id.*").distinct()
+    rows = named.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct(*docs.columns).alias("row"))
+    rows = rows.join(kept, ["doc_id", "text_hash"], "left_semi")
+    first = rows.groupBy("doc_id", "text_hash").agg(F.first("row").alias("row"))
     return first.select("row.*").union(docs.where("doc_id is null"))
 
 

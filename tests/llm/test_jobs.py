@@ -110,6 +110,14 @@ def test_near_duplicates_and_hot_groups(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in rows} == group
 
 
+def test_unrelated_texts_under_one_id_all_stay(spark):
+    one, two, three = (prose(400 + k, 300) for k in range(3))
+    rows = [(1, one), (2, one), (2, two), (2, three), (2, three), (3, two)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in simhash.keep_one_of_each(docs).collect()]
+    assert sorted(kept) == sorted([(1, one), (2, two), (2, three)])
+
+
 def test_leaks_verbatim_and_edited(spark, items):
     item = prose(7, 30)
     words = item.split()
