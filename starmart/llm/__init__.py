@@ -12,6 +12,9 @@ Each module holds one operator with its registered job:
 * ``language``     language of documents and of spans inside them
 * ``rules``        quality rules with thresholds learned per language and source
 * ``benchmarks``   documents that leak benchmark items
+* ``minhash``      near-duplicate documents by similarity of their shingles
+* ``infill``       fill-in-the-middle texts
+* ``negatives``    hard negatives for contrastive training
 
 ``text``, ``tokens``, ``frames`` and ``graph`` are shared helpers. Texts are
 handled as UTF-8 bytes in Arrow batches; a word is a run of bytes other than

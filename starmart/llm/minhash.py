@@ -115,7 +115,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``(key, set_id)`` rows: one for each key of a batch, and one more for each set linked inside it."""
     for batch in batches:
         ids, at = np.unique(batch.column("set_id").to_numpy(), return_index=True)
-        rows = np.array([x.as_py() for x in batch.column("signature").take(pa.array(at))])
+        rows = [x.as_py() for x in batch.column("signature").take(pa.array(at))]
         keys = chunk_keys(np.frombuffer(b"".join(rows), np.uint16).reshape(len(ids), -1))
         owner = np.repeat(np.arange(len(ids)), keys.shape[1])
         order = np.argsort(keys, axis=None)
