@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 
 from pyspark.sql import SparkSession
 
@@ -77,3 +79,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a file or folder is there, on whatever file system ``path`` names."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+# Independent writes submitted at once; each is its own Spark job and the
+# cluster shares executors between them.
+CONCURRENT_WRITES = 4
+
+
+def run_concurrently(tasks: Mapping[str, Callable[[], object]],
+                     workers: int = CONCURRENT_WRITES) -> dict[str, object]:
+    """Run independent Spark actions from a few threads.
+
+    The first failure is raised, and no task starts after it.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        done, _ = wait(futures.values(), return_when=FIRST_EXCEPTION)
+        failed = [f for f in done if f.exception() is not None]
+        if failed:
+            pool.shutdown(wait=True, cancel_futures=True)
+            failed[0].result()
+        return {name: f.result() for name, f in futures.items()}

@@ -1,8 +1,7 @@
 """Publishing: overwrite, append, create, by-prefix set, per-run replace."""
 
+from starmart.sinks.versions import APPEND, OVERWRITE, TableFolder
 from starmart.sinks.warehouse import (
-    APPEND,
-    OVERWRITE,
     RUN_DATE_COL,
     Warehouse,
     read_runs,
@@ -16,6 +15,7 @@ __all__ = [
     "APPEND",
     "OVERWRITE",
     "RUN_DATE_COL",
+    "TableFolder",
     "Warehouse",
     "read_runs",
     "sink_create",

@@ -1,5 +1,6 @@
 """Table sources (Parquet folders, JDBC, catalog) and schema checks."""
 
+from starmart.sources.ranges import balanced_ranges, copy_in_ranges
 from starmart.sources.tables import (
     CatalogSource,
     JdbcSource,
@@ -19,7 +20,9 @@ __all__ = [
     "SchemaError",
     "TableSource",
     "app_source",
+    "balanced_ranges",
     "check_schema",
+    "copy_in_ranges",
     "scan_table",
     "schema_report",
 ]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.schemas import OPTIONAL_SOURCE_DDL, SOURCE_DDL, declared, source_schema
+from starmart.sources.ranges import balanced_ranges
 
 
 class TableSource:
@@ -69,14 +70,20 @@ class JdbcSource(TableSource):
 
     Tables are listed with ``list_query`` (one column of names), which
     defaults to the standard ``information_schema.tables``. Large tables are
-    read in ``num_partitions`` parallel ranges of ``partition_column`` whose
-    bounds come from one ``min``/``max`` query; a table without that column is
-    read in one task. Timestamps without zone are read as ``TIMESTAMP_NTZ``.
+    read in up to ``num_partitions`` parallel ranges of ``partition_column`` that
+    hold similar numbers of rows; a table without that column is read in one task.
+    Timestamps without zone are read as ``TIMESTAMP_NTZ``.
+
+    A live database changes between two reads. To read every table and range as of
+    one moment, pass a query that selects a table's rows as they were then, such as
+    ``as_of="SELECT * FROM {table} FOR SYSTEM_TIME AS OF TIMESTAMP '2024-01-16 06:00:00'"``
+    where tables keep their history.
     """
 
     def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None,
                  list_query: str | None = None, schema: str | None = None,
-                 partition_column: str = "id", num_partitions: int = 16):
+                 partition_column: str = "id", num_partitions: int = 16,
+                 as_of: str | None = None):
         self.spark = spark
         self.url = url
         self.properties = dict(properties or {})
@@ -87,6 +94,7 @@ class JdbcSource(TableSource):
         )
         self.partition_column = partition_column
         self.num_partitions = num_partitions
+        self.as_of = as_of
 
     def _reader(self):
         r = self.spark.read.format("jdbc").option("url", self.url)
@@ -96,7 +104,8 @@ class JdbcSource(TableSource):
         return r
 
     def _qualified(self, name: str) -> str:
-        return f"{self.schema}.{name}" if self.schema else name
+        table = f"{self.schema}.{name}" if self.schema else name
+        return f"({self.as_of.format(table=table)}) as_of" if self.as_of else table
 
     def list_tables(self) -> list[str]:
         rows = self._reader().option("query", self.list_query).load().collect()
@@ -110,17 +119,28 @@ class JdbcSource(TableSource):
             return whole
         dialects = self.spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects
         quoted = dialects.get(self.url).quoteIdentifier(pc)
-        bounds = (self._reader()
-                  .option("query", f"SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {table}")
-                  .load().collect()[0])
-        if bounds[0] is None:
+
+        def rows(query: str) -> list:
+            return self._reader().option("query", query).load().collect()
+
+        def histogram(low: int, high: int, width: int) -> list[tuple[int, int, int]]:
+            step = f"{quoted} - MOD({quoted} - ({low}), {width})"
+            found = rows(f"SELECT COUNT(*) AS n, MIN(i) AS lo, MAX(i) AS hi FROM (SELECT {quoted} AS i, {step} AS s "
+                         f"FROM {table} WHERE {quoted} BETWEEN {low} AND {high}) steps GROUP BY s")
+            return [tuple(map(int, r)) for r in found]
+
+        least, greatest = rows(f"SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {table}")[0]
+        if least is None:
             return whole
-        return (self._reader().option("dbtable", table)
-                .option("partitionColumn", pc)
-                .option("lowerBound", str(bounds[0]))
-                .option("upperBound", str(int(bounds[1]) + 1))
-                .option("numPartitions", str(self.num_partitions))
-                .load())
+        ranges = balanced_ranges(histogram, int(least), int(greatest), self.num_partitions)
+        # The ends stay open for rows that are added between the counts and the reads.
+        borders = [first for first, _ in ranges[1:]]
+        ranges = zip([None, *borders], [*borders, None])
+        predicates = [" AND ".join([f"{quoted} >= {a}"] * (a is not None) + [f"{quoted} < {b}"] * (b is not None)) or "1 = 1"
+                      for a, b in ranges]
+        predicates[0] = f"({predicates[0]}) OR {quoted} IS NULL"
+        reader = self.spark.read.option("preferTimestampNTZ", "true")
+        return reader.jdbc(self.url, table, predicates=predicates, properties=self.properties)
 
 
 class CatalogSource(TableSource):
