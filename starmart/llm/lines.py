@@ -123,8 +123,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ``kept_doc_id``, ``kept_line`` and ``distance``, the words changed (0 or 1).
     Lines are equal if their words are; lines without words are never repeats.
     Earlier means a smaller ``doc_id`` (null first), then a smaller row and
-    line. A line of five words or more also repeats an earlier line within one
-    edit, even where that one repeats another itself.
+    line. A line of five words or more also repeats an earlier line of five words
+    or more within one edit, even where that one repeats another itself.
     """
     lines = staged(line_hashes(docs), "lines")
     place = F.struct("doc_id", "row", "line")

@@ -28,8 +28,8 @@ MEASURES = {
 }
 #: Limits lie this many times the distance between the 10 % quantile and the median above the median.
 SPREADS = 6
-#: Groups with fewer documents use the sketch of their language, or else of all documents.
-LEAST_DOCUMENTS = 200
+#: A language's limits count as much as those of so many documents of a source; those of all documents, in a language.
+PRIOR_DOCUMENTS = 200
 
 
 def measure(name: str):
@@ -39,7 +39,12 @@ def measure(name: str):
 
 
 def fences(counts: DataFrame) -> DataFrame:
-    """For each ``lang`` and ``source``, the largest value allowed of every measure."""
+    """For each ``lang`` and ``source``, the largest value allowed of every measure.
+
+    The quantiles of few documents are unsteady, so a limit is the mean of the
+    source's own and its language's, and that one of the language's own and the one
+    over all documents. The own limit weighs more with every document.
+    """
     bins = F.explode(F.array(*(
         F.struct(F.lit(name).alias("measure"), F.floor(measure(name) / width).alias("bin"))
         for name, (_, _, width, _) in MEASURES.items())))
@@ -79,9 +84,15 @@ def fences(counts: DataFrame) -> DataFrame:
     own, by_lang, over_all = level(0), level(1), level(2)
     found = own.join(by_lang, own.lang0.eqNullSafe(by_lang.lang1)).join(
         over_all, over_all.lang2.eqNullSafe(F.lit(None).cast("string")))
-    chosen = F.when(F.col("all0") >= LEAST_DOCUMENTS, F.col("limits0")).when(
-        F.col("all1") >= LEAST_DOCUMENTS, F.col("limits1")).otherwise(F.col("limits2"))
-    return found.select(F.col("lang0").alias("of_lang"), F.col("source0").alias("of_source"), chosen.alias("limits"))
+
+    def mean(own, documents: str, wider):
+        return (own * F.col(documents) + wider * PRIOR_DOCUMENTS) / (F.col(documents) + PRIOR_DOCUMENTS)
+
+    allowed = []
+    for name in MEASURES:
+        of_source, of_lang, of_all = (F.col(f"limits{k}")[f"max_{name}"] for k in (0, 1, 2))
+        allowed.append(mean(of_source, "all0", mean(of_lang, "all1", of_all)).alias(f"max_{name}"))
+    return found.select(F.col("lang0").alias("of_lang"), F.col("source0").alias("of_source"), F.struct(*allowed).alias("limits"))
 
 
 def verdicts(counts: DataFrame, limits: DataFrame) -> DataFrame:

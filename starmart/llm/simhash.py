@@ -218,8 +218,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
     roots = components(links(classes.select("fingerprint"), distance))
     nodes = classes.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    groups = nodes.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = nodes.join(groups, "root").select("fingerprint", "component_id")
+    nodes = staged(nodes, "near-nodes")
+    groups = staged(nodes.groupBy("root").agg(F.min("first_id").alias("component_id")), "near-groups")
+    named = staged(nodes.join(groups, "root").select("fingerprint", "component_id"), "near-names")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
@@ -233,7 +234,7 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
     named, key = docs.where("doc_id is not null"), F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     found = near_duplicates(named.select(key.alias("doc_id"), "text"), shingle_words, distance)
     kept = found.where("doc_id = component_id").select("doc_id.*").distinct()
-    rows = named.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct(*docs.columns).alias("row"))
+    rows = named.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     rows = rows.join(kept, ["doc_id", "text_hash"], "left_semi")
     first = rows.groupBy("doc_id", "text_hash").agg(F.first("row").alias("row"))
     return first.select("row.*").union(docs.where("doc_id is null"))

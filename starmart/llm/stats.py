@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StructField, StructType
 
 from starmart.llm.frames import texts
 from starmart.llm.text import LOWER, SPACE, Texts, blocks, mix
@@ -84,5 +85,5 @@ def text_counts(docs: DataFrame, *keys: str) -> DataFrame:
                 [*(batch.column(k) for k in keys), *(pa.array(found[c], pa.int64()) for c in COUNTS)],
                 [*keys, *COUNTS])
 
-    kinds = [f"`{k}` {chosen.schema[k].dataType.simpleString()}" for k in keys]
-    return chosen.mapInArrow(apply, ", ".join([*kinds, *(f"{c} long" for c in COUNTS)]))
+    columns = [*(chosen.schema[k] for k in keys), *(StructField(c, LongType()) for c in COUNTS)]
+    return chosen.mapInArrow(apply, StructType(columns))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.llm.frames import staged
+
 HOST = r"^\s*[a-z][a-z0-9+.\-]*://(?:[^/?#@\s]*@)?([^/?#:\s]+)"
 
 
@@ -43,7 +45,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url: str = "url", fe
     more than its rows. Columns of these names are replaced. A null or
     unreadable URL and a null time match nothing.
     """
-    named = captures.drop("host", "blocked", "blocked_by").withColumn("host", host(url))
+    named = captures.select(F.struct("*").alias("row"), host(url).alias("host"), F.col(fetched_at).alias("at"))
     parts = F.split("host", r"\.")
     parents = F.transform(
         F.sequence(F.lit(1), F.size(parts)), lambda k: F.array_join(F.slice(parts, k, F.size(parts)), "."))
@@ -51,9 +53,10 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url: str = "url", fe
     hosts = hosts.select("host", F.explode(parents).alias("domain"))
     known = hosts.join(validity(entries), "domain").groupBy("host").agg(
         F.sort_array(F.collect_list(F.struct("list", "domain", "since", "until"))).alias("history"))
-    found = named.join(known, "host", "left")
-    at = F.col(fetched_at)
+    found = named.join(staged(known, "url-history"), "host", "left")
+    at = F.col("at")
     active = F.filter("history", lambda x: (x["since"] <= at) & (x["until"].isNull() | (at < x["until"])))
     active = F.coalesce(active, F.array().cast("array<struct<list:string,domain:string,since:timestamp,until:timestamp>>"))
-    found = found.withColumn("blocked_by", active).withColumn("blocked", F.size("blocked_by") > 0)
-    return found.select(*(c for c in named.columns if c != "host"), "host", "blocked", "blocked_by").drop("history")
+    kept = [F.col("row")[c].alias(c) for c in captures.columns if c not in ("host", "blocked", "blocked_by")]
+    return found.withColumn("blocked_by", active).select(
+        *kept, "host", (F.size("blocked_by") > 0).alias("blocked"), "blocked_by")

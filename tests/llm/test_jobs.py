@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from datetime import datetime
 
@@ -22,6 +23,7 @@ from starmart.llm import (
 )
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, n_words string, row string, key string"
+CLASHING = ["n_words", "row", "key", "history", "crawl-date", "meta.url"]
 
 
 def prose(seed: int, words: int, line: int = 12) -> str:
@@ -45,7 +47,8 @@ def odd(spark):
         (None, None, None, None, None, None, None, None), (2, "", "en", "s", 0, "x", "y", "z"),
         (3, " \n\t\n", "en", "s", 4, "x", "y", "z"), (4, "a " * 60_000, "en", "s", 1, "x", "y", "z"),
         (5, "x" * 400_000, "en", "s", 1, "x", "y", "z"), (6, "日本語 текст 12", "ja", "s", 1, "x", "y", "z")]
-    return spark.createDataFrame(rows, DOCUMENTS)
+    return spark.createDataFrame(rows, DOCUMENTS).selectExpr(
+        "*", "n_words history", "n_words `crawl-date`", "n_words `meta.url`")
 
 
 @pytest.fixture(scope="module")
@@ -63,18 +66,22 @@ def jobs(docs, items, folder):
         "clean": benchmarks.drop_leaking_documents(docs, items), "passages": passages.repeated_passages(docs),
         "quality": quality.quality_scores(docs, labels), "tokens": tokenfiles.token_file_index(docs.sparkSession, folder),
         "language": language.language_spans(docs, language.learn_languages(docs)),
+        "captures": urls.judge_captures(docs.selectExpr("*", "text url", "timestamp '2024-01-02' fetched_at"), docs.selectExpr(
+            "source list", "'x.example' domain", "true listed", "timestamp '2024-01-01' at")),
     }
 
 
 def test_odd_rows(spark, odd, items, scratch_dir):
     found = {k: v.collect() for k, v in jobs(odd, items, f"{scratch_dir}/t").items()}
     n = odd.count()
-    for name in ("lines", "simhash", "clean", "quality", "tokens", "language"):
+    for name in ("lines", "simhash", "clean", "quality", "tokens", "language", "captures"):
         assert len(found[name]) == n, name
     assert {r["lang_pred"] for r in found["language"] if r["doc_id"] in (2, 3)} == {"und"}
     assert {r["fingerprint"] for r in found["simhash"] if r["doc_id"] in (2, 3)} == {0}
     assert sum(r["doc_id"] is None for r in found["one of each"]) == 2
     assert [r["n_tokens"] for r in found["tokens"] if r["doc_id"] == 2] == [1]
+    for name in ("rules", "lines", "one of each", "clean", "captures"):
+        assert all(set(CLASHING) <= set(r.asDict()) for r in found[name]), name
 
 
 def test_empty_tables(spark, odd, items, scratch_dir):
@@ -215,3 +222,37 @@ def test_pipeline_keeps_the_columns_of_documents(spark, sf001):
         assert docs.columns == columns, name
         sizes.append(docs.count())
     assert sizes[0] > sizes[1] == sizes[2] > sizes[3] > sizes[4] > 0
+
+
+def test_rules_equal_a_plain_version(spark):
+    """Limits and verdicts from the counts, for groups of one document up to hundreds."""
+    rng = random.Random(12)
+    rows = []
+    for k in range(900):
+        lang, source = rng.choice(["en", "en", "en", "de", None]), rng.choice("aaaab")
+        words = rng.randint(40, 400)
+        noise = rng.choice([0, 0, 0, 0.1, 0.9])
+        rows.append((k, lang, source, words, words * rng.randint(3, 8), int(words * noise), int(words * rng.random() * noise),
+                     rng.randint(1, 9), int(3 * noise), int(words * noise)))
+    names = ["n_words", "word_chars", "n_symbols", "n_repeat_words", "n_lines", "n_dup_lines", "n_upper"]
+    counts = spark.createDataFrame(rows, "doc_id long, lang string, source string, " + ", ".join(f"{n} long" for n in names))
+    docs = [dict(zip(["doc_id", "lang", "source", *names], r)) for r in rows]
+
+    def limit(group, part, whole, width, slack):
+        bins = sorted(int(d[part] / d[whole] / width) for d in group)
+        low, middle = (bins[math.ceil(share * len(bins) - 1e-9) - 1] for share in (0.1, 0.5))
+        return (middle + 1 + rules.SPREADS * (middle - low)) * width + slack
+
+    def mean(own, n, wider):
+        return (own * n + wider * rules.PRIOR_DOCUMENTS) / (n + rules.PRIOR_DOCUMENTS)
+
+    allowed = {}
+    for lang, source in {(d["lang"], d["source"]) for d in docs}:
+        wide = [d for d in docs if d["lang"] == lang]
+        own = [d for d in wide if d["source"] == source]
+        for name, how in rules.MEASURES.items():
+            allowed[lang, source, name] = mean(limit(own, *how), len(own), mean(limit(wide, *how), len(wide), limit(docs, *how)))
+    want = {d["doc_id"]: d["n_words"] >= 50 and 2 * d["n_repeat_words"] <= d["n_words"] and all(
+        d[part] / d[whole] <= allowed[d["lang"], d["source"], name] for name, (part, whole, _, _) in rules.MEASURES.items()) for d in docs}
+    found = {r.doc_id: r.kept for r in rules.verdicts(counts, rules.fences(counts)).collect()}
+    assert found == want and 100 < sum(want.values()) < 800
