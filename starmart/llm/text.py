@@ -147,11 +147,6 @@ class Texts:
         return mix(every[at]), bounds
 
 
-def repeat_index(counts: np.ndarray) -> np.ndarray:
-    """For groups of these sizes, laid end to end, the group of each element."""
-    return np.repeat(np.arange(len(counts)), counts)
-
-
 def signed(x: np.ndarray) -> np.ndarray:
     """The same 64 bits as Spark's signed long."""
     return x.view(np.int64)
