@@ -145,7 +145,7 @@ def test_leaks_of_items_that_share_text(spark, monkeypatch):
         found = benchmarks.benchmark_leaks(docs, shared).collect()
         assert {(r.doc_id, r.item_id) for r in found} == {(1, k) for k in range(4)}
         assert {round(r.similarity, 2) for r in found} == {0.84}
-        weights = [x for index in benchmarks.item_passes(shared) for x in index.weight]
+        weights = [x for index in benchmarks.item_passes(shared, benchmarks.runs_of_many_items(shared)) for x in index.weight]
         assert set(weights) == {0.25, 1.0}
 
 
