@@ -285,6 +285,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     the ``similarity`` of the best passage, 0.8 or more. ASCII case does not
     count. Items under five words must occur unchanged; items without words match
     nothing. Repeated rows of either table are reported as often as they come.
+    Windows are as long as the item, so a copy with words added or left out gets
+    a slightly lower similarity than it would in a window of its own length.
 
     If one index can't hold all items, the documents are still read once: those
     that share no run of words with any item are left out of the searches.
