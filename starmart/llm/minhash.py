@@ -8,7 +8,7 @@ signatures within that distance always share a key. A pair at similarity 0.8 is
 only missed if every chunk has more errors than that, which happens about once in
 a million such pairs.
 
-Shared keys join documents into clusters. Within a cluster the full shingle sets
+Documents that share a key and have near signatures form clusters. Within a cluster the full shingle sets
 are compared, so every link that is reported is exact.
 """
 
@@ -23,13 +23,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.frames import read_table, staged
-from starmart.llm.graph import components, local_components
+from starmart.llm.graph import components
 from starmart.llm.text import UNITS, Texts, blocks, mix, signed
 
 BITS = 16
 CHUNKS = 16
 CHUNK = 7
 ERRORS = 1
+#: Equal minima of near signatures. Sets at similarity 0.8 have fewer once in ten million pairs.
+NEAR = 64
+#: Signatures of one key that a worker compares.
+HELD = 1 << 15
 #: Shingles compared in one task; larger clusters are cut into blocks of about this size.
 BLOCK_SHINGLES = 1_000_000
 
@@ -112,36 +116,94 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(key, set_id)`` rows: one for each key of a batch, and one more for each set linked inside it."""
+    """``(key, set_id)`` rows, one for each index key of a set."""
     for batch in batches:
-        ids, at = np.unique(batch.column("set_id").to_numpy(), return_index=True)
-        rows = [x.as_py() for x in batch.column("signature").take(pa.array(at))]
-        keys = chunk_keys(np.frombuffer(b"".join(rows), np.uint16).reshape(len(ids), -1))
-        owner = np.repeat(np.arange(len(ids)), keys.shape[1])
-        order = np.argsort(keys, axis=None)
-        keys, owner = keys.ravel()[order], owner[order]
-        new = np.ones(len(keys), dtype=bool)
-        new[1:] = keys[1:] != keys[:-1]
-        again = np.flatnonzero(~new)
-        root = local_components(len(ids), owner[again], owner[again - 1])
-        low = np.flatnonzero(root != np.arange(len(ids)))
-        inner = mix(ids.view(np.uint64) + np.uint64(1))  # the key that a root and what hangs on it share
-        used = np.unique(root[low])
-        keys = np.concatenate([keys[new], inner[root[low]], inner[used]])
-        owner = np.concatenate([root[owner[new]], low, used])
-        yield pa.RecordBatch.from_arrays([pa.array(signed(keys)), pa.array(ids[owner])], ["key", "set_id"])
+        keys = chunk_keys(_matrix(batch.column("signature")))
+        ids = np.repeat(batch.column("set_id").to_numpy(), keys.shape[1])
+        yield pa.RecordBatch.from_arrays([pa.array(signed(keys.ravel())), pa.array(ids)], ["key", "set_id"])
+
+
+def _matrix(signature: pa.Array) -> np.ndarray:
+    """Signatures as rows of minima."""
+    return np.frombuffer(b"".join(signature.to_pylist()), np.uint16).reshape(len(signature), -1)
+
+
+def near_signatures(group: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that connect all near signatures of each group; ``group`` is sorted.
+
+    All rows are compared with the first of their group at once. Groups in which
+    some are not near it are then searched breadth-first.
+    """
+    first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+    leader = np.repeat(first, np.diff(np.append(first, len(group))))
+    near = np.count_nonzero(rows == rows[leader], axis=1) >= NEAR
+    a, b = [np.flatnonzero(near)], [leader[near]]
+    ends = np.append(first[1:], len(group))
+    mixed = np.add.reduceat(~near, first) > 0
+    for start, end in zip(first[mixed & (ends - first > 2)], ends[mixed & (ends - first > 2)]):
+        rest = start + np.flatnonzero(~near[start:end])
+        queue = list(start + 1 + np.flatnonzero(near[start + 1 : end]))
+        while len(rest):
+            if not queue:
+                queue, rest = [rest[0]], rest[1:]
+            at = queue.pop()
+            found = np.count_nonzero(rows[rest] == rows[at], axis=1) >= NEAR
+            a.append(rest[found])
+            b.append(np.full(len(a[-1]), at))
+            queue.extend(rest[found])
+            rest = rest[~found]
+    a, b = np.concatenate(a), np.concatenate(b)
+    return a[a != b], b[a != b]
+
+
+def _near_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links ``(a, b)`` between near signatures, from rows sorted by group."""
+    held: list[pa.RecordBatch] = []
+
+    def links() -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held).combine_chunks()
+        ids = rows.column("set_id").to_numpy()
+        a, b = near_signatures(rows.column("group").to_numpy(), _matrix(rows.column("signature")))
+        return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        # The last group of a batch may go on in the next one.
+        group = batch.column("group").to_numpy()
+        last = int(np.searchsorted(group, group[-1]))
+        if last or (held and held[-1].column("group")[-1].as_py() != group[0]):
+            held.append(batch.slice(0, last))
+            yield links()
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield links()
 
 
 def clusters(found: DataFrame) -> DataFrame:
-    """``(node, root)`` for the sets that share index keys, directly or through others.
+    """``(node, root)`` for the sets with near signatures, directly or through others.
 
-    A key that very many sets share comes once from each batch, so no task
-    receives more rows for it than there are batches.
+    Sets that share an index key are candidates. In a large corpus many
+    unrelated texts share one by chance, so their whole signatures are compared
+    before they are joined; otherwise such chance links would chain most of the corpus
+    together. Keys with the same sets count once. Sets of a key with more than ``HELD``
+    are joined without that comparison.
     """
-    keyed = found.where("n_shingles > 0").select("set_id", "signature").mapInArrow(_index, "key long, set_id long")
-    low = F.min("set_id").over(Window.partitionBy("key"))
-    links = keyed.withColumn("low", low).where("set_id <> low")
-    return components(links.select(F.col("set_id").alias("a"), F.col("low").alias("b")))
+    sets = staged(found.where("n_shingles > 0").select("set_id", "signature").dropDuplicates(["set_id"]),
+                  "minhash-signatures")
+    same = Window.partitionBy("key")
+    keyed = sets.mapInArrow(_index, "key long, set_id long").select(
+        "set_id", F.min("set_id").over(same).alias("low"), F.max("set_id").over(same).alias("high"),
+        F.count(F.lit(1)).over(same).alias("size"),
+        F.sum(F.shiftright(F.xxhash64("set_id"), 32)).over(same).alias("total"))
+    groups = keyed.where("low <> high").select(
+        F.xxhash64("low", "high", "size", "total").alias("group"), "set_id", "low", "size").distinct()
+    groups = staged(groups, "minhash-groups")
+    near = groups.where(F.col("size") <= HELD).select("group", "set_id").join(sets, "set_id")
+    near = near.repartition("group").sortWithinPartitions("group").mapInArrow(_near_links, "a long, b long")
+    large = groups.where(F.col("size") > HELD).select(F.col("set_id").alias("a"), F.col("low").alias("b"))
+    return components(near.union(large))
 
 
 def similar_sets(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:

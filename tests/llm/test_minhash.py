@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from starmart.llm import minhash
+from starmart.llm.graph import local_components
 from tests.llm.test_jobs import DOCUMENTS, prose
 
 
@@ -78,3 +79,27 @@ def test_odd_rows(spark):
         (0, 0, 0, True), (0, 76, 1, False), (1, 66, 1, True), (1, 76, 1, True), (1, 76, 1, True), (2, 1, 2, True),
         (3, 1, 3, True)]
     assert minhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_chance_keys_do_not_chain_unrelated_sets(spark):
+    rng = np.random.default_rng(8)
+    rows = rng.integers(0, 1 << 16, (60, minhash.CHUNKS * minhash.CHUNK), dtype=np.uint16)
+    rows[:, : minhash.CHUNK] = rows[0, : minhash.CHUNK]  # all share an index key
+    rows[40:, :90] = rows[20:40, :90]  # and some are near each other
+    found = spark.createDataFrame([(k, 9, bytearray(row.tobytes())) for k, row in enumerate(rows)],
+                                  "set_id long, n_shingles long, signature binary")
+    links = {(r.node, r.root) for r in minhash.clusters(found).collect()}
+    assert links == {(k, k - 20) for k in range(40, 60)}
+
+
+def test_near_signatures_connect_like_all_pairs():
+    rng = np.random.default_rng(9)
+    bases = rng.integers(0, 1 << 16, (9, minhash.CHUNKS * minhash.CHUNK), dtype=np.uint16)
+    rows = bases[rng.integers(0, 9, 300)]
+    rows = np.where(rng.random(rows.shape) < 0.24, rng.integers(0, 1 << 16, rows.shape, dtype=np.uint16), rows)
+    group = np.sort(rng.integers(0, 40, 300))
+    near = (rows[:, None] == rows[None]).sum(axis=2) >= minhash.NEAR
+    i, j = np.nonzero(near & (group[:, None] == group[None]))
+    a, b = minhash.near_signatures(group, rows)
+    assert near[a, b].all() and (group[a] == group[b]).all()
+    assert np.array_equal(local_components(300, a, b), local_components(300, i, j))
