@@ -148,3 +148,15 @@ def test_ingest_quarantines_each_unusable_reaction_once(spark, scratch_dir):
     assert [r.id for r in ingest_reaction_feed(spark, feed, scratch_dir).collect()] == [1]
     refused = spark.read.parquet(f"{scratch_dir}/reactions_quarantine").collect()
     assert sorted((r.id, r.reason) for r in refused) == [(2, "content_id"), (3, "action,updated_at")]
+
+
+def test_profile_counts_each_column_by_itself(spark):
+    from starmart.plans.quality import profile_tables
+
+    df = spark.createDataFrame([(1, "a"), (2, None)], "`a.b` bigint, text string")
+    empty = df.limit(0)
+    profile = profile_tables({"t": df, "none": empty})
+    assert {tuple(r) for r in profile.collect()} == {
+        ("t", "a.b", 2, 0, 2), ("t", "text", 2, 1, 1), ("none", "a.b", 0, 0, 0), ("none", "text", 0, 0, 0)}
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan  # no task groups the values of several columns
