@@ -90,12 +90,18 @@ ERASURE_TABLES = ["users", "posts", "moods", "consultations", "ratings", "reacti
 
 
 def _is_in(ids: DataFrame, column: str, flag: str):
-    """A step that flags the rows whose ``column`` is among ``ids``; null is among none."""
+    """A step that flags the rows whose ``column`` is among ``ids``; null is among none.
+
+    Most rows may have a null there. The second key spreads them by their own id, where
+    they would otherwise all meet in one task.
+    """
     known = ids.select(F.col(ids.columns[0]).alias("__id")).where("__id is not null").distinct()
-    known = known.withColumn(flag, F.lit(True))
+    known = known.withColumn("__spread", F.xxhash64(F.col("__id").cast("bigint"))).withColumn(flag, F.lit(True))
 
     def step(rows: DataFrame) -> DataFrame:
-        return rows.join(known, F.col(column) == F.col("__id"), "left").drop("__id")
+        spread = F.xxhash64(F.coalesce(F.col(column), F.col("id")).cast("bigint"))
+        same = (F.col(column) == F.col("__id")) & (spread == F.col("__spread"))
+        return rows.join(known, same, "left").drop("__id", "__spread")
 
     return step
 

@@ -7,6 +7,7 @@ import hmac
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from tests.compare import duck, normalise
 from tests.conftest import data_root
 from tests.fixtures import table
@@ -68,3 +69,19 @@ def test_erasure(spark, scratch_dir):
     assert left["reactions"].schema == tables["reactions"].schema
     again = privacy.erase_users(spark, left, asked, f"{scratch_dir}/second").collect()
     assert all(r.rows_erased == 0 for r in again)
+
+
+def test_rows_without_a_reference_spread_over_tasks(spark):
+    rows = [{"id": k, "user_id": 1 if k == 5 else None} for k in range(400)]
+    asked = spark.createDataFrame([(1,)], "id bigint")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        flagged = table(spark, "moods", rows).transform(privacy._is_in(asked, "user_id", "erased"))
+        sizes = [r["count"] for r in flagged.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+        assert [r.id for r in flagged.where("erased").collect()] == [5]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(sizes) == 400 and max(sizes) < 200
