@@ -55,6 +55,13 @@ def test_sessionize_matches_brute_force(spark, raw):
     assert sorted(tuple(r) for r in got.collect()) == brute_sessions(rows)
 
 
+def test_sessionize_sorts_events_once(spark):
+    """Steps that each sort the events again would hold all these sorts in one task."""
+    rows = [(i, 1, "post", i, MIDNIGHT + i * SESSION_GAP / 3) for i in range(9)]
+    plan = sessionize(spark.createDataFrame(rows, EVENTS))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan
+
+
 LEFT = schema_of("rid BIGINT, k BIGINT, lt TIMESTAMP_NTZ")
 RIGHT = schema_of("rid2 BIGINT, k BIGINT, rt TIMESTAMP_NTZ")
 
